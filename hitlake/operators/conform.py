@@ -29,6 +29,7 @@ def conform_landing(
     landing: DataFrame,
     load_time: Column | None = None,
     source_system: str = DEFAULT_SOURCE_SYSTEM,
+    keep: list[str] | None = None,
 ) -> DataFrame:
     """Typed raw-layer rows from landing rows.
 
@@ -37,7 +38,8 @@ def conform_landing(
     NULLs. ParamPrice keeps its number as decimal(18,2) without rescaling
     (1999 -> 1999.00). Ids, codes and text are kept as given. The load time
     defaults to the file's arrival time (`landed_at`); event_month is the
-    partition key of the raw layer.
+    partition key of the raw layer. `keep` names landing columns to carry
+    along after the raw columns (such as `landing_file`).
     """
     cols = []
     for src, dst, dtype in LANDING_COLUMNS:
@@ -51,6 +53,7 @@ def conform_landing(
         *cols,
         when.cast("timestamp").alias("_ingestion_time"),
         F.lit(source_system).alias("_source_system"),
+        *[F.col(c) for c in (keep or [])],
     )
     return out.withColumn(MONTH, month_key("event_date"))
 
@@ -65,13 +68,13 @@ def derive_domains(df: DataFrame) -> DataFrame:
     return df.withColumns({"url_domain": host_of("url"), "referer_domain": host_of("referer")})
 
 
-def to_clean_rows(bronze: DataFrame, processed_time: Column) -> DataFrame:
+def to_clean_rows(bronze: DataFrame, processed_time: Column, keep: list[str] | None = None) -> DataFrame:
     """Clean-layer rows from raw rows that are already known to be valid.
 
     event_date becomes the UTC date of event_time, hosts are derived from the
     URLs, text is normalised, the traffic-source code is narrowed to tinyint
     (always within -1..10 for valid rows), is_robot and _ingestion_time are
-    dropped and _processed_time is stamped.
+    dropped and _processed_time is stamped. `keep` carries extra columns.
     """
     replaced = {
         "event_date": utc_date("event_time"),
@@ -81,7 +84,8 @@ def to_clean_rows(bronze: DataFrame, processed_time: Column) -> DataFrame:
         "_processed_time": processed_time.cast("timestamp"),
     }
     replaced.update({c: normalize(c) for c in TEXT_COLUMNS})
-    return bronze.select(*[replaced.get(c, F.col(c)).alias(c) for c in SILVER_COLUMNS])
+    cols = [replaced.get(c, F.col(c)).alias(c) for c in SILVER_COLUMNS]
+    return bronze.select(*cols, *[F.col(c) for c in (keep or [])])
 
 
 def to_silver(bronze: DataFrame, processed_time: Column) -> DataFrame:

@@ -24,7 +24,9 @@ from hitlake.schemas import HIT_KEY, SILVER_COLUMNS
 _RN = "__rn"
 
 
-def _top1(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+def top1(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Keep the first row per `keys` ordered by `order`, then by the
+    remaining clean-layer columns, all descending."""
     rest = [c for c in SILVER_COLUMNS if c not in keys and c not in order]
     w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order + rest])
     return df.withColumn(_RN, F.row_number().over(w)).filter(F.col(_RN) == 1).drop(_RN)
@@ -36,7 +38,7 @@ def latest_version(silver: DataFrame) -> DataFrame:
     Ties go to the greatest watch_id, then to the greatest remaining
     column values in table order; exact repeats collapse to one row.
     """
-    return _top1(silver, HIT_KEY, ["_processed_time", "watch_id"])
+    return top1(silver, HIT_KEY, ["_processed_time", "watch_id"])
 
 
 def latest_per_watch(silver: DataFrame) -> DataFrame:
@@ -45,4 +47,4 @@ def latest_per_watch(silver: DataFrame) -> DataFrame:
     It must see all months: a newer copy of a hit id may sit in another
     month, so no date filter may run before it.
     """
-    return _top1(silver, ["watch_id"], ["event_time", "_processed_time", "user_id", "url"])
+    return top1(silver, ["watch_id"], ["event_time", "_processed_time", "user_id", "url"])

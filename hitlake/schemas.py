@@ -144,13 +144,16 @@ MART_SCHEMA = T.StructType(
 )
 MART_COLUMNS = MART_SCHEMA.fieldNames()
 
-# Partition columns of the stored layers: the event month for pruning and
-# the load batch so that a replayed batch overwrites only its own files.
+# Columns of the stored layers beyond a row's own: the event month (a
+# partition, for pruning), the run that loaded the row (one run per landing
+# file) and the load that wrote it (a partition: one load writes one or more
+# runs, and a replayed load overwrites only its own partitions).
 MONTH = "event_month"
 BATCH = "_batch_id"
+LOAD = "_load_id"
 
 
 def with_partitions(schema: T.StructType, *names: str) -> T.StructType:
-    """Schema of a stored layer: the row schema plus its partition columns."""
-    extra = {MONTH: INT, BATCH: BIGINT}
+    """Schema of a stored layer: the row schema plus its extra columns."""
+    extra = {MONTH: INT, BATCH: BIGINT, LOAD: BIGINT}
     return T.StructType(schema.fields + [T.StructField(n, extra[n]) for n in names])

@@ -3,17 +3,18 @@
 Every hit layer is Parquet partitioned by event month, so date filters
 prune whole months, and rows are clustered by the layer's sort key so
 Parquet min/max statistics skip row groups. Loads also partition by
-`_batch_id` and overwrite partitions dynamically: a replayed batch replaces
-exactly its own files instead of adding a second copy.
+`_load_id` and overwrite partitions dynamically: a replayed load replaces
+exactly its own files instead of adding a second copy. The run of each row
+(`_batch_id`, one per landing file) is a plain column, so loading many files
+at once writes one folder per month, not one per month and file.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hitlake.functions import month_key
-from hitlake.schemas import BATCH, MONTH
+from hitlake.schemas import LOAD, MONTH
 
 # Sort keys of the layers inside a month.
 RAW_SORT = ["event_date", "user_id"]
@@ -34,10 +35,10 @@ def cluster_for_write(df: DataFrame, keys: list[str], spread: list[str] | None =
     return with_month.repartitionByRange(MONTH, *keys, *extra).sortWithinPartitions(MONTH, *keys, *extra)
 
 
-def write_hits(df: DataFrame, path: str, keys: list[str], by_batch: bool = True) -> None:
-    """Write hit rows partitioned by month (and batch), replacing only the
+def write_hits(df: DataFrame, path: str, keys: list[str], by_load: bool = True) -> None:
+    """Write hit rows partitioned by month (and load), replacing only the
     partitions present in `df`."""
-    parts = [MONTH, BATCH] if by_batch else [MONTH]
+    parts = [MONTH, LOAD] if by_load else [MONTH]
     (
         cluster_for_write(df, keys)
         .write.mode("overwrite")
@@ -48,12 +49,15 @@ def write_hits(df: DataFrame, path: str, keys: list[str], by_batch: bool = True)
 
 
 def write_audit(df: DataFrame, path: str) -> None:
-    """Append audit rows; a replayed batch overwrites its own rows."""
+    """Append audit rows; a replayed load overwrites its own rows.
+
+    Audit rows number one per landing file, so one file per load suffices.
+    """
     (
         df.coalesce(1)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
+        .partitionBy(LOAD)
         .parquet(path)
     )
 
@@ -66,8 +70,4 @@ def write_table(df: DataFrame, path: str, sort: list[str] | None = None) -> None
 
 def write_by_month(df: DataFrame, path: str, keys: list[str]) -> None:
     """Write a layer by event month, replacing only the months in `df`."""
-    write_hits(df, path, keys, by_batch=False)
-
-
-def batch_literal(batch_id: int):
-    return F.lit(batch_id).cast("bigint").alias(BATCH)
+    write_hits(df, path, keys, by_load=False)
