@@ -42,25 +42,34 @@ def read_landing_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_landing_zone(spark: SparkSession, root: str) -> DataFrame:
-    """Tracker files below `root`, tagged with their key and arrival time.
+    """Loadable tracker files below `root`, tagged with key and arrival time.
 
     The glob filter is applied while listing, so non-Parquet keys are never
     opened; the file metadata column supplies key and modification time.
     """
-    base = root.rstrip("/") + "/"
     df = (
         spark.read.schema(TRACKER_SCHEMA)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*" + LOADABLE_SUFFIX)
         .parquet(root)
     )
-    return with_file_tags(df, base)
+    return with_file_tags(df, qualified(spark, root))
 
 
-def with_file_tags(df: DataFrame, base: str) -> DataFrame:
-    """Add landing_file (path below `base`) and landed_at from file metadata."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The fully qualified form of a path (scheme and authority included),
+    as file metadata reports it."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(jpath).toString().rstrip("/")
+
+
+def with_file_tags(df: DataFrame, qualified_root: str) -> DataFrame:
+    """Add landing_file (the path below the root) and landed_at (the file's
+    modification time) from the file metadata column."""
     path = F.col("_metadata.file_path")
-    key = F.regexp_replace(path, r"^.*?" + _path_tail_pattern(base), "")
+    key = F.substring(path, len(qualified_root) + 2, 1 << 20)
     return df.select(
         *TRACKER_COLUMNS,
         key.alias("landing_file"),
@@ -68,15 +77,6 @@ def with_file_tags(df: DataFrame, base: str) -> DataFrame:
     )
 
 
-def _path_tail_pattern(base: str) -> str:
-    # Match the root's last folder name and its slash, wherever the scheme
-    # and authority put it (file:, s3a://bucket, ...).
-    import re
-
-    last = base.rstrip("/").rsplit("/", 1)[-1]
-    return re.escape("/" + last + "/")
-
-
 def scan_landing(landing: DataFrame) -> DataFrame:
     """Rows of every loadable landing file, values exactly as given.
 
