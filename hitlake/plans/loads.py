@@ -239,7 +239,8 @@ def upsert_by_month(spark: SparkSession, history: DataFrame, wh: Warehouse, out:
     """Write the merged clean layer by event month, rewriting only months
     that received new rows; other months stay where and as they are.
 
-    Returns the whole merged layer: rewritten months plus untouched ones.
+    Returns the whole merged layer as readers see it: rewritten months plus
+    untouched ones, one row per hit key.
     """
     runs = wh.silver_runs(spark).select(*SILVER_COLUMNS).withColumn(MONTH, month_key("event_date"))
     hist = history.select(*SILVER_COLUMNS).withColumn(MONTH, month_key("event_date"))
@@ -248,8 +249,10 @@ def upsert_by_month(spark: SparkSession, history: DataFrame, wh: Warehouse, out:
     merged = dedup.latest_version(touched.unionByName(runs)).withColumn(MONTH, month_key("event_date"))
     write_by_month(merged, out, CLEAN_SORT)
     rewritten = read_layer(spark, out, with_partitions(SILVER_SCHEMA, MONTH))
-    untouched = hist.join(months, MONTH, "left_anti")
-    return rewritten.unionByName(untouched).select(*SILVER_COLUMNS)
+    # Untouched months keep their files; readers still merge their versions
+    # (a key never spans months, as the month derives from its event time).
+    untouched = dedup.latest_version(hist.join(months, MONTH, "left_anti").select(*SILVER_COLUMNS))
+    return rewritten.select(*SILVER_COLUMNS).unionByName(untouched)
 
 
 def _start(spark: SparkSession, data_dir: str, label: str) -> tuple[Dataset, Warehouse]:
