@@ -102,7 +102,21 @@ def unrouted_hits(bronze: DataFrame) -> DataFrame:
     return bronze.filter(~is_valid() & ~is_rejected())
 
 
-RULE_NAMES = [r.name for r in rules()]
+# Names of the rules, in order.
+RULE_NAMES = [
+    "robot",
+    "region",
+    "user",
+    "watch",
+    "epoch",
+    "url",
+    "traffic_source",
+    "bounce_flag",
+    "negative_price",
+    "fake_order",
+    "mobile",
+    "screen",
+]
 
 
 def rule_breakdown(quarantine: DataFrame) -> DataFrame:
