@@ -26,6 +26,7 @@ where it is and is merged on read.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -104,7 +105,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def waiting_files(spark: SparkSession, landing: DataFrame, wh: Warehouse, skip_consumed: bool = True) -> DataFrame:
     """Loadable files not yet consumed: (landing_file, landed_at, _batch_id).
 
-    One row per file. Raises NoLandingFiles when none is waiting.
+    One row per file (a lazy plan; see `load_id_of` for the check that
+    something is waiting).
     """
     files = (
         counted(landing)
@@ -114,8 +116,6 @@ def waiting_files(spark: SparkSession, landing: DataFrame, wh: Warehouse, skip_c
     )
     if skip_consumed and _exists(spark, wh.path("consumed")):
         files = files.join(wh.consumed(spark).select(BATCH), BATCH, "left_anti")
-    if files.limit(1).isEmpty():
-        raise NoLandingFiles("no '.parquet' file is waiting in the landing zone")
     return files
 
 
@@ -129,10 +129,13 @@ class LoadResult:
 def load_id_of(files: DataFrame) -> int:
     """A stable id of a set of files: the same files always give the same id.
 
-    Aggregates one row per file into one value; the file list is metadata,
-    not data, so this stays small however many rows the files hold.
+    Raises NoLandingFiles when the set is empty. One small aggregate over
+    one row per file; the file list is metadata, not data.
     """
-    return files.agg(F.xxhash64(F.array_sort(F.collect_list(BATCH)))).first()[0]
+    n, load_id = files.agg(F.count(F.lit(1)), F.xxhash64(F.array_sort(F.collect_list(BATCH)))).first()
+    if n == 0:
+        raise NoLandingFiles("no '.parquet' file is waiting in the landing zone")
+    return load_id
 
 
 def load_files(
@@ -153,7 +156,8 @@ def load_files(
     False, as when a run fails between loading and consuming).
     """
     files = waiting_files(spark, landing, wh, skip_consumed)
-    load = F.lit(load_id_of(files) if load_id is None else load_id).cast("bigint").alias(LOAD)
+    found = load_id_of(files)
+    load = F.lit(found if load_id is None else load_id).cast("bigint").alias(LOAD)
     rows = counted(landing).withColumn(BATCH, run_id_of(F.col("landing_file")))
     rows = rows.join(files.select(BATCH), BATCH, "left_semi")
     raw = conform.conform_landing(rows, keep=[BATCH]).withColumn(LOAD, load)
@@ -165,12 +169,17 @@ def load_files(
 
     valid = stored.filter(rules.is_valid())
     clean = conform.to_clean_rows(valid, F.col("_ingestion_time"), keep=[BATCH, LOAD])
-    write_hits(per_run_latest(clean), wh.path("silver"), CLEAN_SORT)
-
-    write_hits(rules.quarantined_hits(stored), wh.path("quarantine"), RAW_SORT)
-
     runs = run_metrics(stored, files)
-    write_audit(runs.select(*AUDIT_SCHEMA.fieldNames(), BATCH, load), wh.path("audit"))
+    # The three downstream layers depend only on the stored raw rows, so
+    # their writes run as concurrent Spark jobs.
+    writes = [
+        lambda: write_hits(per_run_latest(clean), wh.path("silver"), CLEAN_SORT),
+        lambda: write_hits(rules.quarantined_hits(stored), wh.path("quarantine"), RAW_SORT),
+        lambda: write_audit(runs.select(*AUDIT_SCHEMA.fieldNames(), BATCH, load), wh.path("audit")),
+    ]
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for done in [pool.submit(w) for w in writes]:
+            done.result()
     if consume:
         consumed = files.select("landing_file", "landed_at", BATCH, load)
         write_audit(consumed, wh.path("consumed"))
