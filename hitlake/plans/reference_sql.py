@@ -10,7 +10,7 @@ specifications, not an execution path: the jobs never run them.
 from __future__ import annotations
 
 from hitlake.functions.urls import HOST_PATTERN
-from hitlake.schemas import BRONZE_COLUMNS, HIT_KEY, QUARANTINE_COLUMNS, SILVER_COLUMNS, TEXT_COLUMNS
+from hitlake.schemas import BRONZE_COLUMNS, HIT_KEY, QUARANTINE_COLUMNS, SILVER_COLUMNS, TEXT_COLUMNS, TRACKER_COLUMNS
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 LOWER = "abcdefghijklmnopqrstuvwxyz"
@@ -386,3 +386,31 @@ SELECT 'silver' AS layer, {month('event_date')} AS event_month, CAST(count(*) AS
 FROM ({latest_version_of(CLEAN_ROWS_SQL)}) GROUP BY 2
 UNION ALL
 SELECT 'quarantine', {month('event_date')}, CAST(count(*) AS BIGINT) FROM bronze_hits WHERE {_REJECT} GROUP BY 2"""
+
+DUPLICATE_LOAD_REPORT_SQL = f"""
+WITH l AS ({_LANDED}),
+per_file AS (SELECT landing_file, CAST(count(*) AS BIGINT) AS rows FROM l GROUP BY 1),
+dist AS (SELECT landing_file, CAST(count(*) AS BIGINT) AS distinct_rows FROM (SELECT DISTINCT * FROM l) GROUP BY 1),
+ids AS (SELECT landing_file, CAST(count(*) AS BIGINT) AS repeated_watch_ids FROM (
+          SELECT landing_file, WatchID FROM l WHERE WatchID IS NOT NULL AND WatchID <> 0
+          GROUP BY 1, 2 HAVING count(*) >= 2) GROUP BY 1)
+SELECT p.landing_file, p.rows, coalesce(d.distinct_rows, 0) AS distinct_rows,
+       p.rows - coalesce(d.distinct_rows, 0) AS repeated_rows, coalesce(i.repeated_watch_ids, 0) AS repeated_watch_ids
+FROM per_file p LEFT JOIN dist d USING (landing_file) LEFT JOIN ids i USING (landing_file)"""
+
+LANDING_NULL_PROFILE_SQL = f"""
+WITH l AS ({_LANDED})
+SELECT landing_file, column_name, CAST(null_rows AS BIGINT) AS null_rows, rows FROM (
+  SELECT landing_file, CAST(count(*) AS BIGINT) AS rows,
+         {", ".join(f'count_if("{c}" IS NULL) AS "{c}"' for c in TRACKER_COLUMNS)}
+  FROM l GROUP BY 1)
+UNPIVOT (null_rows FOR column_name IN ({", ".join(f'"{c}"' for c in TRACKER_COLUMNS)}))"""
+
+_CONFORMED_KEYS = f"""
+SELECT landing_file, coalesce(WatchID, 0) AS watch_id, coalesce(UserID, 0) AS user_id,
+       coalesce(EventTime, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS event_time, coalesce(URL, '') AS url
+FROM ({_LANDED})"""
+
+WATCH_ID_COLLISIONS_SQL = f"""
+SELECT watch_id, CAST(count(DISTINCT (user_id, event_time, url)) AS BIGINT) AS keys, CAST(count(*) AS BIGINT) AS rows
+FROM ({_CONFORMED_KEYS}) WHERE watch_id <> 0 GROUP BY 1 HAVING count(DISTINCT (user_id, event_time, url)) >= 2"""

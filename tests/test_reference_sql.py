@@ -55,6 +55,9 @@ CASES = {
     "quarantine_rule_breakdown": (layers.quarantine_rule_breakdown, ref.QUARANTINE_RULE_BREAKDOWN_SQL),
     "retention_sweep": (loads.retention_sweep, ref.RETENTION_SWEEP_SQL),
     "bronze_backfill": (loads.bronze_backfill, ref.BRONZE_BACKFILL_SQL),
+    "duplicate_load_report": (landing.duplicate_load_report, ref.DUPLICATE_LOAD_REPORT_SQL),
+    "landing_null_profile": (landing.landing_null_profile, ref.LANDING_NULL_PROFILE_SQL),
+    "watch_id_collisions": (landing.watch_id_collisions, ref.WATCH_ID_COLLISIONS_SQL),
 }
 
 
@@ -70,7 +73,17 @@ def test_job_matches_reference_sql(spark, sf001, con, name):
     assert (only_spark, only_sql) == (0, 0), sample
 
 
-ODD_CASES = ["mart_refresh", "silver_view", "quarantined_hits", "valid_hits", "late_arrival_report", "scan_landing"]
+ODD_CASES = [
+    "mart_refresh",
+    "silver_view",
+    "quarantined_hits",
+    "valid_hits",
+    "late_arrival_report",
+    "scan_landing",
+    "duplicate_load_report",
+    "landing_null_profile",
+    "watch_id_collisions",
+]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
