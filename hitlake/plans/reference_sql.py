@@ -414,3 +414,37 @@ FROM ({_LANDED})"""
 WATCH_ID_COLLISIONS_SQL = f"""
 SELECT watch_id, CAST(count(DISTINCT (user_id, event_time, url)) AS BIGINT) AS keys, CAST(count(*) AS BIGINT) AS rows
 FROM ({_CONFORMED_KEYS}) WHERE watch_id <> 0 GROUP BY 1 HAVING count(DISTINCT (user_id, event_time, url)) >= 2"""
+
+# Landing rows of loadable files with the rule columns conformed (NULLs filled).
+_CONFORMED = f"""
+SELECT landing_file, landed_at, coalesce(IsRobot, 0) AS is_robot, coalesce(RegionID, 0) AS region_id,
+       coalesce(UserID, 0) AS user_id, coalesce(WatchID, 0) AS watch_id,
+       coalesce(EventTime, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS event_time, coalesce(URL, '') AS url,
+       coalesce(TraficSourceID, 0) AS trafic_source_id, coalesce(IsNotBounce, 0) AS is_not_bounce,
+       CAST(coalesce(ParamPrice, 0) AS DECIMAL(18, 2)) AS param_price, coalesce(ParamOrderID, '') AS param_order_id,
+       coalesce(IsMobile, 0) AS is_mobile, coalesce(MobilePhone, 0) AS mobile_phone,
+       coalesce(MobilePhoneModel, '') AS mobile_phone_model, coalesce(ResolutionWidth, 0) AS resolution_width,
+       coalesce(ResolutionHeight, 0) AS resolution_height
+FROM ({_LANDED})"""
+
+LANDING_FILE_RUNS_SQL = f"""
+WITH r AS (
+  SELECT landing_file, max(landed_at) AS processed_at, count(*) AS b,
+         count(DISTINCT CASE WHEN {_VALID} THEN (user_id, event_time, url) END) AS s,
+         count_if({_REJECT}) AS d
+  FROM ({_CONFORMED}) GROUP BY 1)
+SELECT landing_file, CAST(b AS BIGINT) AS b_rows, CAST(s AS BIGINT) AS s_rows, CAST(d AS BIGINT) AS d_rows,
+       CAST(b - s - d AS BIGINT) AS dropped_duplicates, {round2(pct('s', 'b'))} AS valid_percent,
+       {round2(pct('d', 'b'))} AS invalid_percent, processed_at,
+       ({round2(pct('d', 'b'))}) IS NULL OR ({round2(pct('d', 'b'))}) <= 5.0 AS passed
+FROM r"""
+
+UPSERT_MATCH_REPORT_SQL = f"""
+WITH fk AS (SELECT DISTINCT landing_file, user_id, event_time, url FROM ({_CONFORMED}) WHERE {_VALID}),
+first AS (SELECT user_id, event_time, url, min(landing_file) AS first_file FROM fk GROUP BY 1, 2, 3),
+hist AS (SELECT DISTINCT user_id, event_time, url, true AS seen FROM silver_hits),
+t AS (SELECT fk.landing_file, coalesce(h.seen, false) OR fk.landing_file <> f.first_file AS upd
+      FROM fk JOIN first f USING (user_id, event_time, url) LEFT JOIN hist h USING (user_id, event_time, url))
+SELECT landing_file, CAST(count(*) AS BIGINT) AS clean_keys, CAST(count_if(upd) AS BIGINT) AS updates,
+       CAST(count(*) - count_if(upd) AS BIGINT) AS inserts
+FROM t GROUP BY 1"""

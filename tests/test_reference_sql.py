@@ -58,6 +58,8 @@ CASES = {
     "duplicate_load_report": (landing.duplicate_load_report, ref.DUPLICATE_LOAD_REPORT_SQL),
     "landing_null_profile": (landing.landing_null_profile, ref.LANDING_NULL_PROFILE_SQL),
     "watch_id_collisions": (landing.watch_id_collisions, ref.WATCH_ID_COLLISIONS_SQL),
+    "landing_file_runs": (loads.landing_file_runs, ref.LANDING_FILE_RUNS_SQL),
+    "upsert_match_report": (loads.upsert_match_report, ref.UPSERT_MATCH_REPORT_SQL),
 }
 
 
@@ -83,6 +85,8 @@ ODD_CASES = [
     "duplicate_load_report",
     "landing_null_profile",
     "watch_id_collisions",
+    "landing_file_runs",
+    "upsert_match_report",
 ]
 
 
