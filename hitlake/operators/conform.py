@@ -10,6 +10,7 @@ from hitlake.functions import host_of, month_key, normalize, utc_date, wrap_int8
 from hitlake.operators.rules import is_valid
 from hitlake.schemas import LANDING_COLUMNS, MONTH, PRICE, SILVER_COLUMNS, TEXT_COLUMNS
 
+# Source-system tag the raw layer stores for rows loaded from the landing bucket.
 DEFAULT_SOURCE_SYSTEM = "MinIO S3"
 
 
