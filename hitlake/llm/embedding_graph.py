@@ -29,6 +29,7 @@ BEAM = 32  # best places that a search keeps
 ALPHA = 1.2  # how much nearer a neighbour must be to another to make it redundant
 SLACK = 0.03  # below the threshold, in which a search still spreads
 BATCH = 256  # searches at once
+WIDEST = 8 * BEAM  # a shard that needs more is compared as a whole, in blocks
 AUDITED, RECALL = 48, 0.98
 
 
@@ -43,17 +44,19 @@ class Graph:
         return np.einsum("bd,bkd->bk", self.x[queries], self.x[places])
 
     def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Walks from the medoid towards each query, always on from the best
-        place not yet left. Returns the best places, how alike they are, and
-        all that was seen."""
+        """Walks towards each query from the medoid and from its own place,
+        always on from the best place not yet left. Returns the best places,
+        how alike they are, and all that was seen."""
         b = np.arange(len(queries))
         seen = np.zeros((len(b), len(self.x)), dtype=bool)
         seen[:, self.medoid] = True
         best = np.full((len(b), beam), self.medoid)
         alike = np.full((len(b), beam), -np.inf, dtype=np.float32)
         alike[:, 0] = self.x[queries] @ self.x[self.medoid]
-        left = np.ones((len(b), beam), dtype=bool)
-        left[:, 0] = False
+        best[:, 1], alike[:, 1] = queries, 1
+        alike[queries == self.medoid, 0] = -np.inf
+        seen[b, queries] = True
+        left = np.isneginf(alike)
         while not left.all():
             pick = np.where(left, -np.inf, alike).argmax(axis=1)
             active = ~left[b, pick]
@@ -96,7 +99,8 @@ def pruned(x: np.ndarray, own: np.ndarray, pool: np.ndarray, alike: np.ndarray)
     order = np.argsort(-alike, axis=1)
     pool, alike = np.take_along_axis(pool, order, axis=1), np.take_along_axis(alike, order, axis=1)
     alike[:, 1:][pool[:, 1:] == pool[:, :-1]] = -np.inf  # equal places stand together unless likenesses tie
-    between = np.einsum("bid,bjd->bij", x[pool], x[pool])
+    places = x[pool]
+    between = places @ places.transpose(0, 2, 1)
     far = np.maximum(1 - alike, 0)
     out, b = np.full((len(own), DEGREE), -1), np.arange(len(own))
     open_ = ~np.isneginf(alike)
@@ -145,7 +149,7 @@ def units(vectors: pd.Series) -> np.ndarray:
 
 def neighbour_lists(shard: pd.DataFrame) -> pd.DataFrame:
     ids = shard["id"].to_numpy()
-    near = build(units(shard["vector"])) if len(ids) > 1 else np.full((1, 1), -1)
+    near = build(units(shard["vector"])) if len(ids) > 2 else np.full((1, 1), -1)
     return pd.DataFrame({"id": ids, "near": [ids[row[row >= 0]] for row in near]})
 
 
@@ -162,17 +166,17 @@ def find_links(shard: pd.DataFrame, least: float) -> pd.DataFrame:
 
     sample = everyone[:: -(-len(ids) // AUDITED)]
     exact = (x[sample] @ x.T >= least).sum()
-    while beam < len(ids):
-        q, place = graph.in_range(sample, least, beam)
+    while beam <= WIDEST:
+        q, place = graph.in_range(sample, least, max(2, min(beam, len(ids))))
         if (np.einsum("nd,nd->n", x[sample[q]], x[place]) >= least).sum() >= RECALL * exact:
             break
         beam *= 2
-    beam = min(beam, len(ids))
 
     shards = np.array(shard["shards"].to_list())
     links, forest = np.zeros(len(ids), dtype=np.int64), Forest()
     for start in range(0, len(ids), BATCH):
-        q, place = graph.in_range(everyone[start : start + BATCH], least, beam)
+        batch = everyone[start : start + BATCH]
+        q, place = graph.in_range(batch, least, max(2, min(beam, len(ids)))) if beam <= WIDEST else np.nonzero(x[batch] @ x.T >= least)
         q = q + start
         own = (np.einsum("nd,nd->n", x[q], x[place]) >= least) & (q != place)
         q, place = q[own], place[own]
