@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitlake.llm.rolling import PrefixHash, mix, sliding_min
-from hitlake.llm.tables import on_columns, read, settled, slices
+from hitlake.llm.tables import on_columns, read, settled, slices, stored
 
 SLICE = 2_000_000  # characters worked on at once
 PLACE = np.uint64((1 << 24) - 1)  # low bits of a hash that make room for a place in a slice
@@ -69,16 +69,20 @@ def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
                 found = anchors(data, begins, length)
                 yield pd.DataFrame({"key": rows["key"].to_numpy()[found.pop("text")]} | found)
 
-    found = settled(texts.mapInPandas(find, "key long, gram long, span long, first int, last int"))
+    with stored(texts.mapInPandas(find, "key long, gram long, span long, first int, last int"), "anchors") as found:
+        runs = settled(repeated_spans(texts, found, length))
+        shifted = F.transform("runs", lambda run: run + F.col("first") * F.lit(PACK + 1))
+        return settled(found.select("key", "span", "first").join(runs, "span").groupBy("key").agg(F.flatten(F.collect_list(shifted)).alias("runs")))
+
+
+def repeated_spans(texts: DataFrame, found: DataFrame, length: int) -> DataFrame:
+    """Runs of windows, counted from a span's first, that repeat."""
     spans = found.groupBy("gram", "span").agg(F.count("*").alias("copies"), F.min(F.struct("key", "first", "last")).alias("one"))
-    spans = settled(spans)
     grams = spans.groupBy("gram").agg(F.sum("copies").alias("copies"), F.count("*").alias("kinds")).filter("copies > 1")
     spans = settled(spans.join(grams.select("gram", "kinds"), "gram"))
 
     whole = spans.filter("copies > 1").select("span", F.array((F.col("one.last") - F.col("one.first")).cast("long")).alias("runs"))
-    runs = whole.union(partly_repeated(texts, spans.filter("kinds > 1"), length))
-    shifted = F.transform("runs", lambda run: run + F.col("first") * F.lit(PACK + 1))
-    return found.select("key", "span", "first").join(runs, "span").groupBy("key").agg(F.flatten(F.collect_list(shifted)).alias("runs"))
+    return whole.union(partly_repeated(texts, spans.filter("kinds > 1"), length))
 
 
 def partly_repeated(texts: DataFrame, spans: DataFrame, length: int) -> DataFrame:
@@ -97,12 +101,10 @@ def partly_repeated(texts: DataFrame, spans: DataFrame, length: int) -> DataFram
             start = at + np.repeat(first + np.repeat(begins[:-1], counts), size)
             yield pd.DataFrame({"window": PrefixHash(data).windows(length)[start].view(np.int64), "span": np.repeat(np.concatenate(rows["spans"].to_list()).astype(np.int64), size), "at": at.astype(np.int32)})
 
-    # A key may stand for repeated rows of one text; one of them is enough.
-    found = texts.join(wanted, "key").dropDuplicates(["key"]).mapInPandas(windows, "window long, span long, at int")
-    found = settled(found)
-    repeated = found.groupBy("window").agg(F.count("*").alias("n")).filter("n > 1").select("window")
     single = spans.filter("copies = 1").select("span")
-    places = found.join(repeated, "window").groupBy("span").agg(F.collect_set("at").alias("at")).join(single, "span")
+    with stored(texts.join(wanted, "key").mapInPandas(windows, "window long, span long, at int"), "windows") as found:
+        repeated = found.groupBy("window").agg(F.count("*").alias("n")).filter("n > 1").select("window")
+        places = settled(found.join(repeated, "window").groupBy("span").agg(F.collect_set("at").alias("at")).join(single, "span"))
     low, high = F.array_min("at"), F.array_max("at")
     one_run = F.array(low.cast("long") * F.lit(PACK) + high)
     return places.select("span", F.when(high - low + 1 == F.size("at"), one_run).otherwise(F.transform("at", lambda a: a.cast("long") * F.lit(PACK) + a)).alias("runs"))

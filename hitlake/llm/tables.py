@@ -5,12 +5,13 @@ from __future__ import annotations
 import functools
 import gc
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitlake.session import shared_dir
+from hitlake.session import new_work_dir, shared_dir
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -27,6 +28,20 @@ def settled(df: DataFrame) -> DataFrame:
     return out
 
 
+@contextmanager
+def stored(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """df as Parquet in the shared folder while the block runs; for tables too
+    large to leave to a checkpoint, which isn't compressed."""
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    del df
+    release(spark)
+    yield spark.read.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def release(spark: SparkSession) -> None:
     """Lets Spark delete the shuffle files of steps nothing refers to any
     more; otherwise they stay until the driver happens to collect garbage."""
