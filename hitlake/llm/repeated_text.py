@@ -17,6 +17,7 @@ a copy, and neighbouring windows share an anchor, so most are settled at once:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pandas as pd
@@ -69,17 +70,21 @@ def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
                 found = anchors(data, begins, length)
                 yield pd.DataFrame({"key": rows["key"].to_numpy()[found.pop("text")]} | found)
 
-    with stored(texts.mapInPandas(find, "key long, gram long, span long, first int, last int"), "anchors") as found:
+    with ExitStack() as kept:
+        with stored(texts.mapInPandas(find, "key long, gram long, span long, first int, last int"), "anchors") as found:
+            grams = found.groupBy("gram").agg(F.count("*").alias("copies")).filter("copies > 1").select("gram")
+            found = kept.enter_context(stored(found.join(grams, "gram"), "repeated"))
         runs = settled(repeated_spans(texts, found, length))
         shifted = F.transform("runs", lambda run: run + F.col("first") * F.lit(PACK + 1))
         return settled(found.select("key", "span", "first").join(runs, "span").groupBy("key").agg(F.flatten(F.collect_list(shifted)).alias("runs")))
 
 
 def repeated_spans(texts: DataFrame, found: DataFrame, length: int) -> DataFrame:
-    """Runs of windows, counted from a span's first, that repeat."""
+    """Runs of windows, counted from a span's first, that repeat. found has the
+    anchors whose gram repeats."""
     spans = found.groupBy("gram", "span").agg(F.count("*").alias("copies"), F.min(F.struct("key", "first", "last")).alias("one"))
-    grams = spans.groupBy("gram").agg(F.sum("copies").alias("copies"), F.count("*").alias("kinds")).filter("copies > 1")
-    spans = settled(spans.join(grams.select("gram", "kinds"), "gram"))
+    kinds = spans.groupBy("gram").agg(F.count("*").alias("kinds"))
+    spans = settled(spans.join(kinds, "gram"))
 
     whole = spans.filter("copies > 1").select("span", F.array((F.col("one.last") - F.col("one.first")).cast("long")).alias("runs"))
     return whole.union(partly_repeated(texts, spans.filter("kinds > 1"), length))
