@@ -42,7 +42,7 @@ def joined(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
 def anchors(data: np.ndarray, begins: np.ndarray, length: int) -> dict[str, np.ndarray]:
     """The anchors of all windows, in order: the text that each is in, its
     first and last window by their starts in that text, and both hashes."""
-    gram = length // 2
+    gram = length * 3 // 5
     hashes = PrefixHash(data)
     grams = hashes.windows(gram)
     n = len(data) - length + 1
