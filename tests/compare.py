@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
 from collections import Counter
 
 import duckdb
@@ -12,6 +13,10 @@ import duckdb
 TABLES = ["landing_hits", "bronze_hits", "silver_hits", "quarantine_hits", "audit_log"]
 
 
+def data_root() -> str:
+    return os.environ["TEST_DATA_DIR"]
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -4,8 +4,7 @@ import os
 
 import pytest
 
-from compare import diff, duck
-from conftest import data_root
+from compare import data_root, diff, duck
 from hitlake.plans import audits, gold, landing, layers, loads
 from hitlake.plans import reference_sql as ref
 
