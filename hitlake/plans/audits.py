@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hitlake.operators import audit, reports
 from hitlake.schemas import AUDIT_COLUMNS, AUDIT_SCHEMA, LOAD, with_partitions
 from hitlake.session import new_work_dir, use_utc
-from hitlake.sinks import write_audit
+from hitlake.sinks import new_load_id, write_audit
 from hitlake.sources import Dataset, read_layer
 
 MANUAL_RUN_ID = "manual__audit"
@@ -27,7 +27,7 @@ def audit_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None
     now = bronze.agg(F.max("_ingestion_time") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(1))).scalar()
     row = audit.audit_metrics(bronze, ds.silver(spark), ds.quarantine(spark), MANUAL_RUN_ID, now)
     out = out_dir or new_work_dir(spark, "audit")
-    write_audit(row.withColumn(LOAD, F.lit(0).cast("bigint")), out)
+    write_audit(row.withColumn(LOAD, new_load_id()), out)
     return read_layer(spark, out, with_partitions(AUDIT_SCHEMA, LOAD)).select(*AUDIT_COLUMNS)
 
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hitlake.operators import conform, landing_checks
-from hitlake.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, MONTH, with_partitions
+from hitlake.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, LOAD, MONTH, with_partitions
 from hitlake.session import new_work_dir, use_utc
-from hitlake.sinks import RAW_SORT, write_by_month
+from hitlake.sinks import RAW_SORT, new_load_id, write_hits
 from hitlake.sources import Dataset, landing_inventory, read_layer
 from hitlake.sources import scan_landing as _scan
 
@@ -29,8 +29,8 @@ def conform_landing(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     raw = conform.conform_landing(_scan(_landing(spark, data_dir)))
     out = out_dir or new_work_dir(spark, "bronze")
-    write_by_month(raw, out, RAW_SORT)
-    stored = read_layer(spark, out, with_partitions(BRONZE_SCHEMA, MONTH))
+    write_hits(raw.withColumn(LOAD, new_load_id()), out, RAW_SORT)
+    stored = read_layer(spark, out, with_partitions(BRONZE_SCHEMA, MONTH, LOAD))
     return stored.select(*BRONZE_COLUMNS, MONTH)
 
 

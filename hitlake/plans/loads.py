@@ -29,6 +29,7 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -91,6 +92,10 @@ class Warehouse:
     def audit(self, spark: SparkSession) -> DataFrame:
         return read_layer(spark, self.path("audit"), with_partitions(AUDIT_SCHEMA, BATCH, LOAD))
 
+    def claimed(self, spark: SparkSession) -> DataFrame:
+        """Every file that a load has begun to write, with that load's id."""
+        return read_layer(spark, self.path("claimed"), with_partitions(CONSUMED_SCHEMA, BATCH, LOAD))
+
     def consumed(self, spark: SparkSession) -> DataFrame:
         return read_layer(spark, self.path("consumed"), with_partitions(CONSUMED_SCHEMA, BATCH, LOAD))
 
@@ -105,7 +110,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def waiting_files(spark: SparkSession, landing: DataFrame, wh: Warehouse, skip_consumed: bool = True) -> DataFrame:
     """Loadable files not yet consumed: (landing_file, landed_at, _batch_id).
 
-    One row per file (a lazy plan; see `load_id_of` for the check that
+    One row per file (a lazy plan; see `claim_files` for the check that
     something is waiting).
     """
     files = (
@@ -126,16 +131,28 @@ class LoadResult:
     runs: DataFrame
 
 
-def load_id_of(files: DataFrame) -> int:
-    """A stable id of a set of files: the same files always give the same id.
+def claim_files(spark: SparkSession, files: DataFrame, wh: Warehouse) -> tuple[DataFrame, list[int]]:
+    """Waiting files with the id of the load that writes them, and those ids.
 
-    Raises NoLandingFiles when the set is empty. One small aggregate over
-    one row per file; the file list is metadata, not data.
+    The ids are recorded before anything is written. A file of a load that
+    failed keeps its id, so the retry replaces what was written of it even if
+    other files have arrived since; those get an id of their own. Raises
+    NoLandingFiles when nothing is waiting.
     """
-    n, load_id = files.agg(F.count(F.lit(1)), F.xxhash64(F.array_sort(F.collect_list(BATCH)))).first()
-    if n == 0:
+    if _exists(spark, wh.path("claimed")):
+        files = files.join(wh.claimed(spark).select(BATCH, LOAD), BATCH, "left")
+    else:
+        files = files.withColumn(LOAD, F.lit(None).cast("bigint"))
+    new = F.col(LOAD).isNull()
+    batch = F.when(new, F.col(BATCH))
+    mixed = F.xxhash64(F.bit_xor(batch), F.sum(F.pmod(batch, F.lit(1 << 31))), F.count_if(new))
+    total, fresh, load_id, loads = files.agg(F.count(F.lit(1)), F.count_if(new), mixed, F.collect_set(LOAD)).first()
+    if total == 0:
         raise NoLandingFiles("no '.parquet' file is waiting in the landing zone")
-    return load_id
+    if fresh:
+        write_audit(files.filter(new).select("landing_file", "landed_at", BATCH, F.lit(load_id).alias(LOAD)), wh.path("claimed"))
+        loads = [*loads, load_id]
+    return wh.claimed(spark).filter(F.col(LOAD).isin(loads)), loads
 
 
 def load_files(
@@ -144,7 +161,6 @@ def load_files(
     wh: Warehouse,
     skip_consumed: bool = True,
     consume: bool = True,
-    load_id: int | None = None,
 ) -> LoadResult:
     """Load every waiting landing file as one run into the warehouse.
 
@@ -155,17 +171,15 @@ def load_files(
     nothing. Finally the files are marked consumed (unless `consume` is
     False, as when a run fails between loading and consuming).
     """
-    files = waiting_files(spark, landing, wh, skip_consumed)
-    found = load_id_of(files)
-    load = F.lit(found if load_id is None else load_id).cast("bigint").alias(LOAD)
+    files, loads = claim_files(spark, waiting_files(spark, landing, wh, skip_consumed), wh)
     rows = counted(landing).withColumn(BATCH, run_id_of(F.col("landing_file")))
-    rows = rows.join(files.select(BATCH), BATCH, "left_semi")
-    raw = conform.conform_landing(rows, keep=[BATCH]).withColumn(LOAD, load)
+    raw = conform.conform_landing(rows.join(files.select(BATCH, LOAD), BATCH), keep=[BATCH, LOAD])
 
     write_hits(raw, wh.path("bronze"), RAW_SORT)
     # The written raw rows are the durable input of everything downstream:
     # reading them back cuts the lineage to the landing scan.
-    stored = wh.bronze(spark).join(files.select(BATCH), BATCH, "left_semi")
+    # Only the partitions of these loads are read.
+    stored = wh.bronze(spark).filter(F.col(LOAD).isin(loads))
 
     valid = stored.filter(rules.is_valid())
     clean = conform.to_clean_rows(valid, F.col("_ingestion_time"), keep=[BATCH, LOAD])
@@ -175,13 +189,13 @@ def load_files(
     writes = [
         lambda: write_hits(per_run_latest(clean), wh.path("silver"), CLEAN_SORT),
         lambda: write_hits(rules.quarantined_hits(stored), wh.path("quarantine"), RAW_SORT),
-        lambda: write_audit(runs.select(*AUDIT_SCHEMA.fieldNames(), BATCH, load), wh.path("audit")),
+        lambda: write_audit(runs.select(*AUDIT_SCHEMA.fieldNames(), BATCH, LOAD), wh.path("audit")),
     ]
     with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-        for done in [pool.submit(w) for w in writes]:
+        for done in [pool.submit(inheritable_thread_target(spark)(w)) for w in writes]:
             done.result()
     if consume:
-        consumed = files.select("landing_file", "landed_at", BATCH, load)
+        consumed = files.select("landing_file", "landed_at", BATCH, LOAD)
         write_audit(consumed, wh.path("consumed"))
     return LoadResult(wh, files, runs)
 
@@ -207,7 +221,9 @@ def run_metrics(stored: DataFrame, files: DataFrame) -> DataFrame:
     b, s, d = F.col("b"), F.col("s"), F.col("d")
     out = joined.select(
         BATCH,
-        F.concat(F.lit(RUN_PREFIX), F.date_format("landed_at", "yyyy-MM-dd'T'HH:mm:ss")).alias("run_id"),
+        LOAD,
+        # Files may arrive in the same second, so the file's hash is part of the id.
+        F.concat(F.lit(RUN_PREFIX), F.date_format("landed_at", "yyyy-MM-dd'T'HH:mm:ss"), F.lit("_"), F.lower(F.hex(BATCH))).alias("run_id"),
         F.col("landing_file").alias("file_name"),
         *audit_columns(b, s, d),
         F.col("landed_at").alias("processed_at"),
@@ -312,9 +328,11 @@ def upsert_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
     hist = ds.silver(spark).select(*HIT_KEY).distinct().withColumn("in_history", F.lit(True))
     tagged = fk.join(first, HIT_KEY).join(hist, HIT_KEY, "left")
     update = F.coalesce(F.col("in_history"), F.lit(False)) | (F.col("landing_file") != F.col("first_file"))
-    out = tagged.groupBy("landing_file").agg(
+    found = tagged.groupBy("landing_file").agg(
         F.count(F.lit(1)).alias("clean_keys"), F.count_if(update).alias("updates")
     )
+    files = counted(ds.landing(spark)).select("landing_file").distinct()
+    out = files.join(found, "landing_file", "left").na.fill(0)
     return out.withColumn("inserts", F.col("clean_keys") - F.col("updates"))
 
 

@@ -445,6 +445,6 @@ first AS (SELECT user_id, event_time, url, min(landing_file) AS first_file FROM
 hist AS (SELECT DISTINCT user_id, event_time, url, true AS seen FROM silver_hits),
 t AS (SELECT fk.landing_file, coalesce(h.seen, false) OR fk.landing_file <> f.first_file AS upd
       FROM fk JOIN first f USING (user_id, event_time, url) LEFT JOIN hist h USING (user_id, event_time, url))
-SELECT landing_file, CAST(count(*) AS BIGINT) AS clean_keys, CAST(count_if(upd) AS BIGINT) AS updates,
-       CAST(count(*) - count_if(upd) AS BIGINT) AS inserts
-FROM t GROUP BY 1"""
+SELECT landing_file, CAST(count(upd) AS BIGINT) AS clean_keys, CAST(count_if(upd) AS BIGINT) AS updates,
+       CAST(count(upd) - count_if(upd) AS BIGINT) AS inserts
+FROM (SELECT DISTINCT landing_file FROM ({_CONFORMED})) LEFT JOIN t USING (landing_file) GROUP BY 1"""

@@ -11,7 +11,10 @@ at once writes one folder per month, not one per month and file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from hitlake.functions import month_key
 from hitlake.schemas import LOAD, MONTH
@@ -21,7 +24,7 @@ RAW_SORT = ["event_date", "user_id"]
 CLEAN_SORT = ["user_id", "event_time", "url"]
 
 
-def cluster_for_write(df: DataFrame, keys: list[str], spread: list[str] | None = None) -> DataFrame:
+def cluster_for_write(df: DataFrame, keys: list[str], spread: list[str] | None = None, by_load: bool = False) -> DataFrame:
     """Lay rows out by month and sort key.
 
     Range partitioning on (month, keys, spread) gives each task a contiguous
@@ -32,7 +35,13 @@ def cluster_for_write(df: DataFrame, keys: list[str], spread: list[str] | None =
     """
     with_month = df if MONTH in df.columns else df.withColumn(MONTH, month_key("event_date"))
     extra = [c for c in (spread or ["event_time", "watch_id"]) if c not in keys]
-    return with_month.repartitionByRange(MONTH, *keys, *extra).sortWithinPartitions(MONTH, *keys, *extra)
+    load = [LOAD] if by_load else []
+    return with_month.repartitionByRange(MONTH, *load, *keys, *extra).sortWithinPartitions(MONTH, *load, *keys, *extra)
+
+
+def new_load_id() -> Column:
+    """An id that no earlier write has, for rows that are to be added."""
+    return F.lit(uuid.uuid4().int >> 65).cast("bigint")
 
 
 def write_hits(df: DataFrame, path: str, keys: list[str], by_load: bool = True) -> None:
@@ -40,7 +49,7 @@ def write_hits(df: DataFrame, path: str, keys: list[str], by_load: bool = True)
     partitions present in `df`."""
     parts = [MONTH, LOAD] if by_load else [MONTH]
     (
-        cluster_for_write(df, keys)
+        cluster_for_write(df, keys, by_load=by_load)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*parts)

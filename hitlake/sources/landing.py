@@ -69,7 +69,7 @@ def with_file_tags(df: DataFrame, qualified_root: str) -> DataFrame:
     """Add landing_file (the path below the root) and landed_at (the file's
     modification time) from the file metadata column."""
     path = F.col("_metadata.file_path")
-    key = F.substring(path, len(qualified_root) + 2, 1 << 20)
+    key = F.substr(path, F.lit(len(qualified_root) + 2))
     return df.select(
         *TRACKER_COLUMNS,
         key.alias("landing_file"),

@@ -27,8 +27,7 @@ from hitlake.sinks import CLEAN_SORT, write_hits
 from hitlake.sources.landing import LOADABLE_SUFFIX, qualified, with_file_tags
 from hitlake.sources.tables import read_layer
 
-# Landing keys sit two folders deep: hits/<yyyymmdd>/<file>.parquet.
-DEFAULT_PATTERN = "*/*/*" + LOADABLE_SUFFIX
+DEFAULT_PATTERN = "*" + LOADABLE_SUFFIX  # of file names, in folders at any depth
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -42,7 +41,9 @@ def landing_stream(
     src = (
         spark.readStream.schema(TRACKER_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{root.rstrip('/')}/{pattern}")
+        .option("recursiveFileLookup", True)
+        .option("pathGlobFilter", pattern)
+        .parquet(root.rstrip("/"))
     )
     return with_file_tags(src, qualified(spark, root))
 

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from hitlake.operators import checks, dedup, rules, views
-from hitlake.plans import loads
+from hitlake.plans import audits, loads
+from hitlake.plans import landing as landing_jobs
 from hitlake.schemas import SILVER_COLUMNS
 from hitlake.session import new_work_dir
 from hitlake.sources import Dataset
@@ -102,3 +103,21 @@ def test_upsert_result_has_one_row_per_key(spark, ds):
     out = loads.silver_upsert(spark, ds.root)
     assert out.groupBy("user_id", "event_time", "url").count().filter("count > 1").count() == 0
     assert out.columns == SILVER_COLUMNS
+
+
+def test_retry_after_new_files_arrive_loads_each_row_once(spark, sf0001, tmp_path):
+    landing = Dataset(sf0001).landing(spark)
+    names = [r[0] for r in loads.counted(landing).select("landing_file").distinct().orderBy("landing_file").limit(3).collect()]
+    wh = loads.Warehouse(str(tmp_path))
+    loads.load_files(spark, landing.filter(landing.landing_file.isin(names[:2])), wh, consume=False)
+    three = landing.filter(landing.landing_file.isin(names))
+    loads.load_files(spark, three, wh)
+    assert wh.bronze(spark).count() == three.count()
+    assert wh.audit(spark).count() == wh.audit(spark).select("run_id").distinct().count() == 3
+
+
+def test_repeated_appends_add_up(spark, sf0001, tmp_path):
+    once = landing_jobs.conform_landing(spark, sf0001, str(tmp_path / "raw")).count()
+    assert landing_jobs.conform_landing(spark, sf0001, str(tmp_path / "raw")).count() == 2 * once
+    for n in (1, 2):
+        assert audits.audit_metrics(spark, sf0001, str(tmp_path / "audit")).count() == n
