@@ -28,6 +28,7 @@ DISCOUNT = 0.75
 LETTERS = 500  # of the fallback's last resort, where all letters are alike
 SLICE = 4_000_000  # characters worked on at once
 CALIBRATION = 20_000  # labelled documents that fit the three weights at most
+BROADCAST_LABELS = 2_000_000  # labels that every executor may hold, about 50 MB
 THRESHOLD = 0.3
 COUNTED = "gram long, context long, lower long, lower_context long, toxic double, ordinary double"
 
@@ -123,7 +124,9 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     most CALIBRATION of the others, what the features weigh. labels: doc_id,
     toxic (1 or 0; rows with a null count as unlabelled)."""
     known = labels.select(F.col("doc_id").alias("id"), "toxic").dropna().groupBy("id").agg(F.max("toxic").alias("toxic"))
-    found = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).dropna().join(known, "id").withColumn("part", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(1 << 20)) / (1 << 20))
+    n_known = known.count()
+    sides = F.broadcast(known) if n_known <= BROADCAST_LABELS else known  # beyond that, the texts are shuffled
+    found = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).dropna().join(sides, "id").withColumn("part", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(1 << 20)) / (1 << 20))
     counts = settled(count_grams(found.filter("part >= 0.25").select("text", "toxic")))
     model = ToxicityModel(
         gram=tables(counts, "gram", toxic="toxic", ordinary="ordinary"),
@@ -132,7 +135,7 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
         lower=tables(counts, "lower", n="1")[0],
         lower_context=tables(counts, "lower_context", n="1")[0],
     )
-    share = min(1.0, CALIBRATION / max(1, known.count() / 4))
+    share = min(1.0, CALIBRATION / max(1, n_known / 4))
     rows = with_features(found.filter(F.col("part") < 0.25 * share), model, "text").select("features", "toxic").toArrow().to_pandas()
     model.weights = fitted(np.array(rows["features"].tolist()).reshape(-1, 3), rows["toxic"].to_numpy(dtype=float))
     return model
