@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitlake.operators import approx, marts, reports, views
+from hitlake.operators import approx, marts, reports, views, visits
 from hitlake.schemas import MART_SCHEMA
 from hitlake.session import new_work_dir, use_utc
 from hitlake.sinks import write_table
@@ -118,3 +118,8 @@ def approx_daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct visitors per load day in the raw layer."""
     use_utc(spark)
     return approx.approx_daily_reach(Dataset(data_dir).bronze(spark))
+
+
+def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views of the clean history grouped into visits."""
+    return visits.visitor_sessions(_view(spark, data_dir))

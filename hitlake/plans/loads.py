@@ -100,7 +100,7 @@ class Warehouse:
         return read_layer(spark, self.path("consumed"), with_partitions(CONSUMED_SCHEMA, BATCH, LOAD))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -119,7 +119,7 @@ def waiting_files(spark: SparkSession, landing: DataFrame, wh: Warehouse, skip_c
         .agg(F.max("landed_at").alias("landed_at"))
         .withColumn(BATCH, run_id_of(F.col("landing_file")))
     )
-    if skip_consumed and _exists(spark, wh.path("consumed")):
+    if skip_consumed and path_exists(spark, wh.path("consumed")):
         files = files.join(wh.consumed(spark).select(BATCH), BATCH, "left_anti")
     return files
 
@@ -129,6 +129,7 @@ class LoadResult:
     warehouse: Warehouse
     files: DataFrame
     runs: DataFrame
+    loads: list[int]
 
 
 def claim_files(spark: SparkSession, files: DataFrame, wh: Warehouse) -> tuple[DataFrame, list[int]]:
@@ -139,7 +140,7 @@ def claim_files(spark: SparkSession, files: DataFrame, wh: Warehouse) -> tuple[D
     other files have arrived since; those get an id of their own. Raises
     NoLandingFiles when nothing is waiting.
     """
-    if _exists(spark, wh.path("claimed")):
+    if path_exists(spark, wh.path("claimed")):
         files = files.join(wh.claimed(spark).select(BATCH, LOAD), BATCH, "left")
     else:
         files = files.withColumn(LOAD, F.lit(None).cast("bigint"))
@@ -197,7 +198,7 @@ def load_files(
     if consume:
         consumed = files.select("landing_file", "landed_at", BATCH, LOAD)
         write_audit(consumed, wh.path("consumed"))
-    return LoadResult(wh, files, runs)
+    return LoadResult(wh, files, runs, loads)
 
 
 def per_run_latest(clean: DataFrame) -> DataFrame:

@@ -20,14 +20,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hitlake.operators import conform, dedup
-from hitlake.plans.loads import Warehouse, load_files
-from hitlake.plans.marts_incremental import refresh_affected_dates
+from hitlake.plans.loads import LoadResult, Warehouse, load_files
+from hitlake.plans.marts_incremental import refresh_after_load
 from hitlake.schemas import HIT_KEY, LOAD, SILVER_COLUMNS, SILVER_SCHEMA, TRACKER_SCHEMA, with_partitions
 from hitlake.sinks import CLEAN_SORT, write_hits
 from hitlake.sources.landing import LOADABLE_SUFFIX, qualified, with_file_tags
 from hitlake.sources.tables import read_layer
 
 DEFAULT_PATTERN = "*" + LOADABLE_SUFFIX  # of file names, in folders at any depth
+ADAPTIVE = "spark.sql.adaptive.enabled"
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -49,11 +51,27 @@ def landing_stream(
 
 
 def _each_batch(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Runs fn on each micro-batch that has rows, computed once.
+
+    A stream's own plan can't be adapted while it runs, but the batch jobs on
+    its result can, which keeps small batches from running in many tasks. Nor
+    do the layers' many small folders need a task each to be listed.
+    """
+
     def run(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if not batch.isEmpty():
-                fn(batch, epoch)
+                settings = {ADAPTIVE: "true", LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
+                before = {name: spark.conf.get(name) for name in settings}
+                try:
+                    for name, value in settings.items():
+                        spark.conf.set(name, value)
+                    fn(batch, epoch)
+                finally:
+                    for name, value in before.items():
+                        spark.conf.set(name, value)
         finally:
             batch.unpersist()
 
@@ -65,7 +83,7 @@ def start_landing_load(
     warehouse_root: str,
     checkpoint: str,
     trigger: dict | None = None,
-    after_load: Callable[[SparkSession, Warehouse, DataFrame, int], None] | None = None,
+    after_load: Callable[[SparkSession, LoadResult], None] | None = None,
 ) -> StreamingQuery:
     """Start the file-by-file load of a landing stream into a warehouse.
 
@@ -77,9 +95,9 @@ def start_landing_load(
 
     def load(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        load_files(spark, batch, wh, skip_consumed=False)
+        loaded = load_files(spark, batch, wh, skip_consumed=False)
         if after_load is not None:
-            after_load(spark, wh, batch, epoch)
+            after_load(spark, loaded)
 
     return (
         stream.writeStream.foreachBatch(_each_batch(load))
@@ -105,8 +123,9 @@ def run_mart_stream(
     """Load files as they stream in and refresh the gold rows of the dates
     each micro-batch changes, on top of the stored clean history."""
 
-    def refresh(spark: SparkSession, wh: Warehouse, batch: DataFrame, epoch: int) -> None:
-        refresh_affected_dates(spark, history, wh, wh.path("gold"))
+    def refresh(spark: SparkSession, loaded: LoadResult) -> None:
+        wh = loaded.warehouse
+        refresh_after_load(spark, history, wh, loaded.loads, wh.path("gold"))
 
     q = start_landing_load(
         landing_stream(spark, landing_root), warehouse_root, checkpoint, after_load=refresh
@@ -140,13 +159,12 @@ def run_dedup_stream(spark: SparkSession, landing_root: str, out: str, checkpoin
     clean = conform.to_silver(raw, F.col("_ingestion_time"))
 
     def append(batch: DataFrame, epoch: int) -> None:
-        # Written once, straight from the state store's output.
         write_hits(batch.withColumn(LOAD, F.lit(epoch).cast("bigint")), out, CLEAN_SORT)
 
     q = (
         newest_versions(clean)
         .writeStream.outputMode("update")
-        .foreachBatch(append)
+        .foreachBatch(_each_batch(append))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

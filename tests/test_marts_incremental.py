@@ -1,0 +1,39 @@
+"""The incremental gold refresh against a full rebuild."""
+
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from hitlake.operators import marts, views
+from hitlake.plans import marts_incremental as inc
+from hitlake.schemas import SILVER_COLUMNS
+from hitlake.sources import Dataset
+
+
+def test_a_date_vanishes_when_its_only_hit_moves(spark, sf0001, tmp_path):
+    # Made-up hits: one hit id seen on 1 March, then again on 5 March.
+    row = Dataset(sf0001).silver(spark).select(*SILVER_COLUMNS).limit(1)
+
+    def hit(watch: int, day: int):
+        time = dt.datetime(2024, 3, day, 12)
+        changes = {"watch_id": F.lit(watch).cast("bigint"), "event_time": F.lit(time), "event_date": F.lit(time.date())}
+        return row.withColumns(changes)
+
+    before, new, gold = hit(1, 1).unionByName(hit(2, 2)), hit(1, 5), str(tmp_path / "gold")
+    inc.write_full_gold(before, gold)
+    dates = inc.affected_dates(before, new)
+    assert sorted(d.day for d in dates) == [1, 5]
+    inc.refresh_dates(spark, before.unionByName(new), dates, gold)
+    assert sorted((r.event_date.day, r.total_views) for r in inc.read_gold(spark, gold).collect()) == [(2, 1), (5, 1)]
+
+
+def test_refresh_equals_a_full_rebuild(spark, sf0001, tmp_path):
+    rows = Dataset(sf0001).silver(spark).select(*SILVER_COLUMNS)
+    late = F.pmod(F.xxhash64("url", "_processed_time"), F.lit(50)) == 0
+    before, new, gold = rows.filter(~late), rows.filter(late), str(tmp_path / "gold")
+    inc.write_full_gold(before, gold)
+    dates = inc.affected_dates(before, new)
+    old, now = ({(r.event_date, str(r)) for r in views.silver_view(side).collect()} for side in (before, rows))
+    assert set(dates) == {day for day, _ in old ^ now}
+    inc.refresh_dates(spark, rows, dates, gold)
+    assert set(inc.read_gold(spark, gold).collect()) == set(marts.marketing_performance(views.silver_view(rows)).collect())
