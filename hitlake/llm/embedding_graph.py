@@ -1,145 +1,28 @@
-"""Near-duplicate vectors, found by walking a graph of neighbours.
-
-Vectors are dealt to overlapping shards, those of their nearest centres. In
-each shard every vector gets a short list of neighbours, pruned so that no
-neighbour makes another redundant. The lists that a vector has in several
-shards are united. A search then walks from a shard's medoid towards a vector
-and, once near, spreads to everything in range. Each shard measures what share
-of the links its search finds for a few vectors compared with all others, and
-searches wider if that is too low. Every link is verified on the vectors.
+"""Groups of near-duplicate vectors.
+
+Vectors are dealt to shards by the sides of random planes they lie on. Near
+vectors rarely lie on different sides, and dealing is repeated until hardly a
+link can have been parted each time, however large the table is. A table that
+one shard can hold is compared as a whole, so none is lost.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitlake.llm.components import Forest, components
+from hitlake.llm.components import components
 from hitlake.llm.tables import read, settled
 
-SHARD = 1000  # distinct vectors for each centre
-CENTRES = 16_384  # at most, as every task holds them; beyond, shards grow
-OVERLAP = 2  # shards that hold a vector
-DEGREE = 24  # neighbours of a vector in one shard
-BEAM = 32  # best places that a search keeps
-ALPHA = 1.2  # how much nearer a neighbour must be to another to make it redundant
-SLACK = 0.03  # below the threshold, in which a search still spreads
-BATCH = 256  # searches at once
-WIDEST = 8 * BEAM  # a shard that needs more is compared as a whole, in blocks
-AUDITED, RECALL = 48, 0.98
-
-
-class Graph:
-    """Neighbour lists of one shard's unit vectors; -1 fills short lists."""
-
-    def __init__(self, x: np.ndarray, near: np.ndarray) -> None:
-        self.x, self.near = x.astype(np.float32), near
-        self.medoid = int(np.argmax(self.x @ self.x.mean(axis=0)))
-
-    def likeness(self, queries: np.ndarray, places: np.ndarray) -> np.ndarray:
-        return np.einsum("bd,bkd->bk", self.x[queries], self.x[places])
-
-    def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Walks towards each query from the medoid and from its own place,
-        always on from the best place not yet left. Returns the best places,
-        how alike they are, and all that was seen."""
-        b = np.arange(len(queries))
-        seen = np.zeros((len(b), len(self.x)), dtype=bool)
-        seen[:, self.medoid] = True
-        best = np.full((len(b), beam), self.medoid)
-        alike = np.full((len(b), beam), -np.inf, dtype=np.float32)
-        alike[:, 0] = self.x[queries] @ self.x[self.medoid]
-        best[:, 1], alike[:, 1] = queries, 1
-        alike[queries == self.medoid, 0] = -np.inf
-        seen[b, queries] = True
-        left = np.isneginf(alike)
-        while not left.all():
-            pick = np.where(left, -np.inf, alike).argmax(axis=1)
-            active = ~left[b, pick]
-            left[b, pick] = True
-            ways = self.near[best[b, pick]]
-            new = active[:, None] & (ways >= 0) & ~seen[b[:, None], ways]
-            seen[np.broadcast_to(b[:, None], ways.shape)[new], ways[new]] = True
-            gained = np.where(new, self.likeness(queries, ways), -np.inf)
-            best, alike = np.hstack([best, ways]), np.hstack([alike, gained])
-            left = np.hstack([left, ~new])
-            top = np.argpartition(-alike, beam - 1, axis=1)[:, :beam]
-            best, alike, left = (np.take_along_axis(a, top, axis=1) for a in (best, alike, left))
-            left |= np.isneginf(alike)
-        return best, alike, seen
-
-    def in_range(self, queries: np.ndarray, least: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of query and place that are at least so alike: from the places
-        a search ends at, on through neighbours as long as they are in range."""
-        best, alike, seen = self.search(queries, beam)
-        q, k = np.nonzero(alike >= least - SLACK)
-        place = best[q, k]
-        found = [(q, place)]
-        while len(q):
-            ways = self.near[place]
-            q, place = np.repeat(q, ways.shape[1]), ways.ravel()
-            new = place >= 0
-            new[new] = ~seen[q[new], place[new]]
-            q, place = np.unique(np.stack([q[new], place[new]]), axis=1)
-            seen[q, place] = True
-            close = np.einsum("nd,nd->n", self.x[queries[q]], self.x[place]) >= least - SLACK
-            q, place = q[close], place[close]
-            found.append((q, place))
-        return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
-
-
-def pruned(x: np.ndarray, own: np.ndarray, pool: np.ndarray, alike: np.ndarray) -> np.ndarray:
-    """For each vector the nearest of its pool, without what lies much nearer
-    to one already taken; DEGREE places, -1 where none is left."""
-    alike = np.where((pool == own[:, None]) | (pool < 0), -np.inf, alike)
-    order = np.argsort(-alike, axis=1)
-    pool, alike = np.take_along_axis(pool, order, axis=1), np.take_along_axis(alike, order, axis=1)
-    alike[:, 1:][pool[:, 1:] == pool[:, :-1]] = -np.inf  # equal places stand together unless likenesses tie
-    places = x[pool]
-    between = places @ places.transpose(0, 2, 1)
-    far = np.maximum(1 - alike, 0)
-    out, b = np.full((len(own), DEGREE), -1), np.arange(len(own))
-    open_ = ~np.isneginf(alike)
-    for k in range(DEGREE):
-        pick = open_.argmax(axis=1)
-        some = open_[b, pick]
-        if not some.any():
-            break
-        out[some, k] = pool[b, pick][some]
-        open_ &= ~(ALPHA * np.maximum(1 - between[b, pick], 0) <= far)
-        open_[b, pick] = False
-    return out
-
-
-def build(x: np.ndarray) -> np.ndarray:
-    """Neighbour lists: from random ones, each vector searches for itself, is
-    linked with the pruned places on its way, and they with it; done twice."""
-    n, rng = len(x), np.random.default_rng(0)
-    graph = Graph(x, rng.integers(0, n, (n, DEGREE)))
-    for _ in range(2):
-        for start in range(0, n, BATCH):
-            own = np.arange(start, min(start + BATCH, n))
-            best, alike, _ = graph.search(own, BEAM)
-            pool = np.hstack([best, graph.near[own]])
-            graph.near[own] = pruned(graph.x, own, pool, np.hstack([alike, graph.likeness(own, graph.near[own])]))
-            # Ways back, as far as the lists there have room after pruning.
-            ends, starts = graph.near[own].ravel(), np.repeat(own, DEGREE)
-            ends, starts = ends[ends >= 0], starts[ends >= 0]
-            order = np.argsort(ends, kind="stable")
-            ends, first, count = np.unique(ends[order], return_index=True, return_counts=True)
-            back = np.full((len(ends), min(DEGREE, count.max(initial=1))), -1)
-            for k in range(back.shape[1]):
-                more = count > k
-                back[more, k] = starts[order][first[more] + k]
-            for i in range(0, len(ends), BATCH):
-                at = ends[i : i + BATCH]
-                pool = np.hstack([graph.near[at], back[i : i + BATCH]])
-                graph.near[at] = pruned(graph.x, at, pool, graph.likeness(at, pool))
-    return graph.near
+SHARD = 65_536  # distinct vectors, about
+BATCH = 256  # vectors compared with a block at once
+MISSED = 0.001  # chance that a link at the threshold is parted in every dealing
 
 
 def units(vectors: pd.Series) -> np.ndarray:
@@ -147,46 +30,44 @@ def units(vectors: pd.Series) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def neighbour_lists(shard: pd.DataFrame) -> pd.DataFrame:
-    ids = shard["id"].to_numpy()
-    near = build(units(shard["vector"])) if len(ids) > 2 else np.full((1, 1), -1)
-    return pd.DataFrame({"id": ids, "near": [ids[row[row >= 0]] for row in near]})
-
-
-def find_links(shard: pd.DataFrame, least: float) -> pd.DataFrame:
-    """For each vector of a shard, the copies of others that it links with,
-    and one link that joins it to its component here."""
-    shard = shard.sort_values("id", ignore_index=True)
-    ids, copies, x = shard["id"].to_numpy(), shard["copies"].to_numpy(), units(shard["vector"])
-    lists = [np.searchsorted(ids, known) for known in (np.intersect1d(near, ids) for near in shard["near"])]
-    near = np.full((len(ids), max(1, *map(len, lists))), -1)
-    for row, own in zip(near, lists, strict=True):
-        row[: len(own)] = own
-    graph, everyone, beam = Graph(x, near), np.arange(len(ids)), BEAM
-
-    sample = everyone[:: -(-len(ids) // AUDITED)]
-    exact = (x[sample] @ x.T >= least).sum()
-    while beam <= WIDEST:
-        q, place = graph.in_range(sample, least, max(2, min(beam, len(ids))))
-        if (np.einsum("nd,nd->n", x[sample[q]], x[place]) >= least).sum() >= RECALL * exact:
-            break
-        beam *= 2
-
-    shards = np.array(shard["shards"].to_list())
-    links, forest = np.zeros(len(ids), dtype=np.int64), Forest()
-    for start in range(0, len(ids), BATCH):
-        batch = everyone[start : start + BATCH]
-        q, place = graph.in_range(batch, least, max(2, min(beam, len(ids)))) if beam <= WIDEST else np.nonzero(x[batch] @ x.T >= least)
-        q = q + start
-        own = (np.einsum("nd,nd->n", x[q], x[place]) >= least) & (q != place)
-        q, place = q[own], place[own]
-        for a, b in zip(ids[q].tolist(), ids[place].tolist(), strict=True):
-            forest.link(a, b)
-        # A pair that shares several shards counts in the first of them only.
-        common = np.where((shards[q][:, :, None] == shards[place][:, None, :]).any(axis=2), shards[q], np.iinfo(np.int64).max).min(axis=1)
-        q, place = (a[common == shard["shard"].iloc[0]] for a in (q, place))
-        links += np.bincount(q, copies[place], len(ids)).astype(np.int64)
-    return pd.DataFrame({"id": ids, "links": links, "joined": [forest.root(i) for i in ids.tolist()]})
+def dealings(n: int, least: float) -> tuple[int, int]:
+    """How many planes part n vectors into shards, and how often to deal."""
+    planes = max(0, math.ceil(math.log2(max(1, n) / SHARD)))
+    parted = 1 - (1 - math.acos(min(1.0, least)) / math.pi) ** planes
+    return planes, 1 if parted <= MISSED else math.ceil(math.log(MISSED) / math.log(parted))
+
+
+def find_links(pair: pd.DataFrame, least: float, turn: int) -> pd.DataFrame:
+    """For each vector of a shard that has a link there: the copies it links with, and one link that joins it to its
+    component. Links that an earlier dealing had in one shard aren't counted."""
+    pair = pair.sort_values("id", ignore_index=True)
+    ids, copies, x = pair["id"].to_numpy(), pair["copies"].to_numpy(dtype=float), units(pair["vector"])
+    before = np.array(pair["shards"].to_list(), dtype=np.int64)[:, :turn].T
+    left = right = np.arange(len(ids))
+    links, group = np.zeros(len(ids)), np.arange(len(ids))
+    for start in range(0, len(left), BATCH):
+        own = left[start : start + BATCH]
+        linked = (x[own] @ x[right].T >= least) & (own[:, None] != right)
+        some = linked.any(axis=0)
+        linked, others = linked[:, some], right[some]
+        for place, row in zip(own[linked.any(axis=1)], linked[linked.any(axis=1)], strict=True):
+            names = np.append(group[others[row]], group[place])
+            if names.min() != names.max():
+                joined = np.zeros(len(ids), dtype=bool)
+                joined[names] = True
+                group[joined[group]] = names.min()
+        for shard in before:
+            linked &= shard[own][:, None] != shard[others]
+        counted = linked.astype(float)
+        links[own] += counted @ copies[others]
+    found = (links > 0) | (group != np.arange(len(ids)))
+    return pd.DataFrame({"id": ids, "links": links.astype(np.int64), "joined": ids[group]})[found]
+
+
+def compared(dealt: DataFrame, least: float, turn: int) -> DataFrame:
+    """Links found within the shards of one dealing."""
+    rows = dealt.withColumn("shard", F.col("shards")[turn])
+    return settled(rows.groupBy("shard").applyInPandas(lambda pair: find_links(pair, least, turn), "id long, links long, joined long"))
 
 
 def near_duplicates(vectors: DataFrame, least: float = 0.95, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -194,34 +75,31 @@ def near_duplicates(vectors: DataFrame, least: float = 0.95, vec_id: str = "vec_
     cosine of at least `least`), the smallest id reachable by links
     (component_id), and whether that is its own (kept).
 
-    Vectors that are null, empty, zero or hold a null or non-finite number
-    link with nothing, nor do rows without an id. All valid vectors must have
-    the same length. Equal vectors are searched for once.
+    Up to SHARD distinct vectors, every link is found; beyond, each with a
+    chance of at least 1 - MISSED. Vectors that are null, empty, zero or hold a
+    null or non-finite number link with nothing, nor do rows without an id. All
+    valid vectors must have the same length. Equal vectors are searched for once.
     """
     number = F.col("vector")
     rows = vectors.select(F.col(vec_id).cast("long").alias("id"), F.transform(vector, lambda v: v.cast("double")).alias("vector"))
     sound = F.forall(number, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists(number, lambda v: v != 0)
     rows = rows.withColumn("vector", F.when(sound & F.col("id").isNotNull(), number))
     distinct = settled(rows.dropna(subset=["vector"]).groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
-    centres = distinct.orderBy(F.xxhash64("id")).select("vector").limit(min(CENTRES, -(-distinct.count() // SHARD))).collect()
-    held = vectors.sparkSession.sparkContext.broadcast(units(pd.Series([c.vector for c in centres])) if centres else None)
+    planes, turns = dealings(distinct.count(), least)
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             if len(rows):
-                alike = units(rows["vector"]) @ held.value.T
-                nearest = np.argsort(-alike, axis=1, kind="stable")[:, :OVERLAP]
-                yield rows.assign(shards=list(nearest.astype(np.int64)))
+                x = units(rows["vector"])
+                sides = x @ np.random.default_rng(0).normal(size=(x.shape[1], turns * planes)) >= 0
+                yield rows.assign(shards=list(sides.reshape(len(x), turns, planes) @ (1 << np.arange(planes))))
 
     dealt = distinct.mapInPandas(deal, "vector array<double>, id long, copies long, shards array<long>")
-    dealt = settled(dealt.withColumn("shard", F.explode("shards")))
-    lists = dealt.groupBy("shard").applyInPandas(neighbour_lists, "id long, near array<long>")
-    united = lists.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
-    found = dealt.join(united, "id").groupBy("shard").applyInPandas(lambda shard: find_links(shard, least), "id long, links long, joined long")
-    found = settled(found)
+    dealt = settled(dealt) if turns > 1 else dealt
+    found = reduce(DataFrame.union, [compared(dealt, least, turn) for turn in range(turns)])
     linked = components(found.select(F.col("id").alias("a"), F.col("joined").alias("b")))
-    counts = distinct.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id").join(linked, "id", "left")
-    counts = counts.select("vector", (F.col("links") + F.col("copies") - 1).alias("links"), F.coalesce("component", "id").alias("component"))
+    counts = distinct.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left").join(linked, "id", "left")
+    counts = counts.select("vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "id").alias("component"))
     component = F.coalesce("component", "id")
     return rows.join(counts, "vector", "left").select(F.col("id").alias("vec_id"), F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (component == F.col("id")).alias("kept"))
 

@@ -116,6 +116,23 @@ def test_near_duplicate_vectors_match_all_pairs(spark):
     assert found == dict(enumerate(zip(counts, components(len(vectors), links), strict=True)))
 
 
+def test_links_of_a_large_vector_group_are_complete(spark):
+    rng = random.Random(4)
+    rows = [(i, [1 + rng.gauss(0, 0.02) for _ in range(8)]) for i in range(6000)]
+    found = embedding_graph.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert [tuple(r) for r in found.select("n_links", "component_id").distinct().collect()] == [(5999, 0)]
+
+
+def test_vector_links_across_shards(spark, monkeypatch):
+    rng = random.Random(6)
+    base = [[rng.gauss(0, 1) for _ in range(8)] for _ in range(40)]
+    vectors = [[x + rng.gauss(0, 0.1) for x in b] for b in base for _ in range(10)]
+    rows = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    whole = sorted(embedding_graph.near_duplicates(rows).collect())
+    monkeypatch.setattr(embedding_graph, "SHARD", 100)
+    assert sorted(embedding_graph.near_duplicates(rows).collect()) == whole
+
+
 def test_n_best_segmentations_in_order():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         segmenter = segmentation.Segmenter(Vocabulary(file.read()))
