@@ -3,7 +3,9 @@
 Vectors are dealt to shards by the sides of random planes they lie on. Near
 vectors rarely lie on different sides, and dealing is repeated until hardly a
 link can have been parted each time, however large the table is. A table that
-one shard can hold is compared as a whole, so none is lost.
+one shard can hold is compared as a whole, so none is lost. Shards are cut into
+blocks of bounded size, and every two blocks of a shard are compared in a task
+of their own.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from hitlake.llm.components import components
 from hitlake.llm.tables import read, settled
 
 SHARD = 65_536  # distinct vectors, about
+BLOCK = 8192  # vectors on each side of a comparison, about
 BATCH = 256  # vectors compared with a block at once
 MISSED = 0.001  # chance that a link at the threshold is parted in every dealing
 
@@ -38,12 +41,14 @@ def dealings(n: int, least: float) -> tuple[int, int]:
 
 
 def find_links(pair: pd.DataFrame, least: float, turn: int) -> pd.DataFrame:
-    """For each vector of a shard that has a link there: the copies it links with, and one link that joins it to its
+    """For each vector of two blocks (or one, with itself) that has a link
+    there: the copies it links with, and one link that joins it to its
     component. Links that an earlier dealing had in one shard aren't counted."""
     pair = pair.sort_values("id", ignore_index=True)
     ids, copies, x = pair["id"].to_numpy(), pair["copies"].to_numpy(dtype=float), units(pair["vector"])
     before = np.array(pair["shards"].to_list(), dtype=np.int64)[:, :turn].T
-    left = right = np.arange(len(ids))
+    left, right = (np.flatnonzero(pair["block"] == pair[side]) for side in ("row", "column"))
+    twice = pair["row"].iloc[0] == pair["column"].iloc[0]  # each link is met from both ends
     links, group = np.zeros(len(ids)), np.arange(len(ids))
     for start in range(0, len(left), BATCH):
         own = left[start : start + BATCH]
@@ -60,6 +65,8 @@ def find_links(pair: pd.DataFrame, least: float, turn: int) -> pd.DataFrame:
             linked &= shard[own][:, None] != shard[others]
         counted = linked.astype(float)
         links[own] += counted @ copies[others]
+        if not twice:
+            links[others] += copies[own] @ counted
     found = (links > 0) | (group != np.arange(len(ids)))
     return pd.DataFrame({"id": ids, "links": links.astype(np.int64), "joined": ids[group]})[found]
 
@@ -67,7 +74,11 @@ def find_links(pair: pd.DataFrame, least: float, turn: int) -> pd.DataFrame:
 def compared(dealt: DataFrame, least: float, turn: int) -> DataFrame:
     """Links found within the shards of one dealing."""
     rows = dealt.withColumn("shard", F.col("shards")[turn])
-    return settled(rows.groupBy("shard").applyInPandas(lambda pair: find_links(pair, least, turn), "id long, links long, joined long"))
+    sizes = rows.groupBy("shard").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))  # a row for some ten thousand vectors
+    rows = rows.join(F.broadcast(sizes), "shard").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    rows = rows.select("id", "vector", "copies", "shards", "shard", "block", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column"))
+    return settled(rows.groupBy("shard", "row", "column").applyInPandas(lambda pair: find_links(pair, least, turn), "id long, links long, joined long"))
 
 
 def near_duplicates(vectors: DataFrame, least: float = 0.95, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:

@@ -123,12 +123,14 @@ def test_links_of_a_large_vector_group_are_complete(spark):
     assert [tuple(r) for r in found.select("n_links", "component_id").distinct().collect()] == [(5999, 0)]
 
 
-def test_vector_links_across_shards(spark, monkeypatch):
+def test_vector_links_across_shards_and_blocks(spark, monkeypatch):
     rng = random.Random(6)
     base = [[rng.gauss(0, 1) for _ in range(8)] for _ in range(40)]
     vectors = [[x + rng.gauss(0, 0.1) for x in b] for b in base for _ in range(10)]
     rows = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
     whole = sorted(embedding_graph.near_duplicates(rows).collect())
+    monkeypatch.setattr(embedding_graph, "BLOCK", 30)
+    assert sorted(embedding_graph.near_duplicates(rows).collect()) == whole
     monkeypatch.setattr(embedding_graph, "SHARD", 100)
     assert sorted(embedding_graph.near_duplicates(rows).collect()) == whole
 
