@@ -3,7 +3,7 @@
 Markup is stripped into lines, one for each block of text. Lines of menus,
 adverts, forms and the like count nothing. The text lengths of a few
 neighbouring lines are summed at every line; the article starts where that
-sum surges and ends where it dives, and all text between is kept.
+sum first surges and ends where it last dives, and all text between is kept.
 """
 
 from __future__ import annotations
@@ -120,9 +120,8 @@ def main_text(page: str | None) -> str:
     sums = np.convolve(weights, np.ones(WINDOW, dtype=int))[WINDOW - 1 :]  # of each line and those after it
     high = np.concatenate(([False], sums >= (1 if marked else min(SURGE, sums.max())), [False]))
     surges, dives = np.flatnonzero(high[1:] & ~high[:-1]), np.flatnonzero(~high[1:] & high[:-1])
-    if not marked:
-        best = max(range(len(surges)), key=lambda k: weights[surges[k] : dives[k] + WINDOW - 1].sum())
-        surges, dives = surges[best : best + 1], dives[best : best + 1]
+    if not marked:  # short lines, such as a list, can stand amid an article
+        surges, dives = surges[:1], dives[-1:]
     kept = dict.fromkeys(i for a, b in zip(surges, dives, strict=True) for i in range(a, min(b + WINDOW - 1, len(found))) if weights[i] > 0)
     return "\n".join(found[i].text for i in kept)
 

@@ -176,6 +176,12 @@ def test_languages_and_toxicity_held_out(spark):
     assert scored.selectExpr("avg(int(predicted = toxic))").first()[0] > 0.95
 
 
+def test_unmarked_article_keeps_the_list_in_its_middle():
+    parts = [text(11, 60), text(12, 40), "One egg", "Two pears", "Salt", "Some milk", "Flour", text(13, 50), text(14, 30)]
+    page = "<body><div><a href=/>Home</a></div>" + "".join(f"<p>{p}</p>" for p in parts) + "<div><a href=/x>Next</a></div></body>"
+    assert main_text.main_text(page) == "\n".join(parts)
+
+
 def test_page_rules_and_hosts(spark):
     urls = ["http://www.EXAMPLE.com/en/1?x", "https://a.example.com/en/", "http://b.net/es/x", "http://bad.org/a", "http://good.org", None, "no scheme"]
     pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string")
