@@ -18,18 +18,20 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitlake.llm.pieces import WordTable, codes, letter_words
+from hitlake.llm.pieces import codes, letter_words
 from hitlake.llm.rolling import PrefixHash
-from hitlake.llm.tables import on_columns, read, settled, slices
+from hitlake.llm.tables import read, settled, slices
 
 ORDER = 5  # letters, the predicted one included
-SLOTS = 1 << 20  # of each count table; what shares a slot is counted together
 DISCOUNT = 0.75
 LETTERS = 500  # of the fallback's last resort, where all letters are alike
 SLICE = 4_000_000  # characters worked on at once
 CALIBRATION = 20_000  # labelled documents that fit the three weights at most
 BROADCAST_LABELS = 2_000_000  # labels that every executor may hold, about 50 MB
+BROADCAST_WORDS = 2_000_000  # distinct words whose ratios every executor may hold
 THRESHOLD = 0.3
+FEATURES = ("mean_ratio", "highest_ratio", "outstanding")
+KEYS, CLASSES = ("gram", "context", "lower", "lower_context"), ("toxic", "ordinary")
 COUNTED = "gram long, context long, lower long, lower_context long, toxic double, ordinary double"
 
 
@@ -49,46 +51,11 @@ def grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @dataclass
 class ToxicityModel:
-    """Count tables of SLOTS numbers each, whatever the corpus's size."""
+    """A row for each distinct gram of the labelled texts, and what the three
+    features and the constant weigh."""
 
-    gram: np.ndarray  # class x slot
-    context: np.ndarray  # class x slot
-    kinds: np.ndarray  # class x slot: distinct letters after a context
-    lower: np.ndarray  # distinct letters before a shorter gram
-    lower_context: np.ndarray
+    counts: DataFrame
     weights: np.ndarray | None = None
-    table: WordTable | None = None
-
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"table": None}
-
-    def word_ratios(self, words: list[bytes]) -> np.ndarray:
-        """Toxic minus ordinary log-likelihood of each word, by its length."""
-        found, owner, sizes = grams(words)
-        gram, context, lower, lower_context = found & (SLOTS - 1)
-        shared = (self.lower[lower] + 1 / LETTERS) / (self.lower_context[lower_context] + 1)
-        logs = []
-        for c in (0, 1):
-            seen = np.maximum(self.context[c][context], 1e-9)
-            own = np.maximum(self.gram[c][gram] - DISCOUNT, 0) + DISCOUNT * self.kinds[c][context] * shared
-            logs.append(np.log(np.where(self.context[c][context] > 0, own / seen, shared)))
-        return (np.bincount(owner, logs[0] - logs[1], len(words)) / sizes)[:, None]
-
-    def features(self, texts: pd.Series) -> np.ndarray:
-        """Of each text: the mean of its words' ratios, the highest, and the
-        sum of those that stand out, dampened. 0 where there is no word."""
-        self.table = self.table or WordTable(self.word_ratios)
-        found = [letter_words(t) for t in texts]
-        sizes = np.array([len(w) for w in found], dtype=np.int64)
-        out = np.zeros((len(found), 3))
-        some = np.flatnonzero(sizes)
-        if len(some):
-            each = self.table([w for ws in found for w in ws])[:, 0]
-            first = (np.cumsum(sizes) - sizes)[some]
-            out[some, 0] = np.add.reduceat(each, first) / sizes[some]
-            out[some, 1] = np.maximum.reduceat(each, first)
-            out[some, 2] = np.log1p(np.add.reduceat(np.maximum(each - 0.5, 0), first))
-        return out
 
 
 def count_grams(labelled: DataFrame) -> DataFrame:
@@ -110,13 +77,44 @@ def count_grams(labelled: DataFrame) -> DataFrame:
     return labelled.mapInPandas(count, COUNTED).groupBy("gram", "context", "lower", "lower_context").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
 
 
-def tables(counts: DataFrame, key: str, **sums: str) -> np.ndarray:
-    """Sums over all grams whose key falls in a slot, as arrays of SLOTS."""
-    rows = counts.groupBy(F.col(key).bitwiseAND(SLOTS - 1).cast("int").alias("slot")).agg(*[F.sum(F.expr(e)).cast("float").alias(n) for n, e in sums.items()]).toArrow()
-    out = np.zeros((len(sums), SLOTS), dtype=np.float32)
-    for k, name in enumerate(sums):
-        out[k, rows["slot"].to_numpy()] = rows[name].to_numpy()
-    return out
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    ends = np.cumsum([len(w) + 1 for w in words]) - 1
+    starts = np.concatenate(([0], ends[:-1] + 1))
+    return PrefixHash(np.frombuffer(b" ".join(words), dtype=np.uint8)).ranges(starts, ends).view(np.int64)
+
+
+def word_ratios(texts: DataFrame, counts: DataFrame) -> DataFrame:
+    """Toxic minus ordinary log-likelihood of each distinct word (its hash) of
+    the texts, by its length."""
+
+    def distinct(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: set[bytes] = set()
+        for rows in slices(batches, "text", SLICE):
+            new = {w for t in rows["text"] for w in letter_words(t)} - seen
+            seen = seen | new if len(seen) < SLICE else new
+            yield pd.DataFrame({"letters": list(new)}, dtype=object)
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in slices(batches, "letters", SLICE):
+            words = [bytes(w) for w in rows["letters"]]
+            found, owner, _ = grams(words)
+            yield pd.DataFrame(dict(zip(KEYS, found, strict=True)) | {"word": word_hashes(words)[owner]})
+
+    words = texts.select("text").mapInPandas(distinct, "letters binary").distinct()
+    parts = settled(words.mapInPandas(cut, "gram long, context long, lower long, lower_context long, word long"))
+    contexts = counts.groupBy("context").agg(*[F.sum(e).alias(f"{c}_{n}") for c in CLASSES for n, e in (("seen", F.col(c)), ("kinds", (F.col(c) > 0).cast("int")))])
+    asked = parts.select(*KEYS).distinct().join(counts.select("gram", *CLASSES), "gram", "left").join(contexts, "context", "left")
+    for key in ("lower", "lower_context"):  # distinct letters before a shorter gram
+        asked = asked.join(counts.groupBy(key).agg(F.count("*").alias(f"n_{key}")), key, "left")
+    asked = asked.fillna(0.0).fillna(0)
+    shared = (F.col("n_lower") + 1 / LETTERS) / (F.col("n_lower_context") + 1)
+
+    def likely(c: str) -> F.Column:
+        own = F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col(f"{c}_kinds") * shared
+        return F.log(F.when(F.col(f"{c}_seen") > 0, own / F.col(f"{c}_seen")).otherwise(shared))
+
+    each = asked.select("gram", (likely("toxic") - likely("ordinary")).alias("ratio"))
+    return settled(parts.select("word", "gram").join(each, "gram").groupBy("word").agg(F.avg("ratio").alias("ratio")))
 
 
 def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text") -> ToxicityModel:
@@ -128,16 +126,10 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     sides = F.broadcast(known) if n_known <= BROADCAST_LABELS else known  # beyond that, the texts are shuffled
     found = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).dropna().join(sides, "id").withColumn("part", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(1 << 20)) / (1 << 20))
     counts = settled(count_grams(found.filter("part >= 0.25").select("text", "toxic")))
-    model = ToxicityModel(
-        gram=tables(counts, "gram", toxic="toxic", ordinary="ordinary"),
-        context=tables(counts, "context", toxic="toxic", ordinary="ordinary"),
-        kinds=tables(counts, "context", toxic="int(toxic > 0)", ordinary="int(ordinary > 0)"),
-        lower=tables(counts, "lower", n="1")[0],
-        lower_context=tables(counts, "lower_context", n="1")[0],
-    )
+    model = ToxicityModel(counts)
     share = min(1.0, CALIBRATION / max(1, n_known / 4))
-    rows = with_features(found.filter(F.col("part") < 0.25 * share), model, "text").select("features", "toxic").toArrow().to_pandas()
-    model.weights = fitted(np.array(rows["features"].tolist()).reshape(-1, 3), rows["toxic"].to_numpy(dtype=float))
+    rows = with_features(found.filter(F.col("part") < 0.25 * share), model, "text").select(*FEATURES, "toxic").toArrow().to_pandas()
+    model.weights = fitted(rows[list(FEATURES)].to_numpy(dtype=float), rows["toxic"].to_numpy(dtype=float))
     return model
 
 
@@ -153,23 +145,36 @@ def fitted(x: np.ndarray, y: np.ndarray, penalty: float = 1e-2) -> np.ndarray:
 
 
 def with_features(docs: DataFrame, model: ToxicityModel, text: str) -> DataFrame:
-    held = docs.sparkSession.sparkContext.broadcast(model)
-
-    @on_columns("array<double>")
-    def features(texts: pd.Series) -> pd.Series:
-        parts = [held.value.features(rows["text"]) for rows in slices([texts.to_frame("text")], "text", SLICE)]
-        return pd.Series([row for part in parts for row in part], dtype=object)
+    """docs with three features of the text: the mean of its words' ratios, the
+    highest, and the sum of those that stand out, dampened. 0 where there is no
+    word. Equal texts are known by their hash."""
 
-    return docs.withColumn("features", features(F.col(text)))
+    def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in slices(batches, "text", SLICE):
+            words = [letter_words(t) for t in rows["text"]]
+            flat = pd.Series([w for ws in words for w in ws], dtype=object)
+            if len(flat):
+                place, types = pd.factorize(flat)
+                owner = np.repeat(np.arange(len(words)), [len(w) for w in words])
+                pairs, n = np.unique(owner * len(types) + place, return_counts=True)
+                doc, word = np.divmod(pairs, len(types))
+                first = np.diff(doc, prepend=-1) > 0
+                yield pd.DataFrame({"text_hash": rows["text_hash"].to_numpy()[doc], "word": word_hashes(list(types))[word], "n": n, "copies": first.astype(np.int64)})
+
+    texts = docs.select(F.col(text).alias("text")).dropna().withColumn("text_hash", F.xxhash64("text"))
+    ratios = word_ratios(texts, model.counts)
+    ratios = F.broadcast(ratios) if ratios.count() <= BROADCAST_WORDS else ratios
+    found = texts.mapInPandas(tokens, "text_hash long, word long, n long, copies long").join(ratios, "word")
+    outstanding = F.sum(F.col("n") * F.greatest(F.col("ratio") - 0.5, F.lit(0.0))) / F.sum("copies")
+    found = found.groupBy("text_hash").agg((F.sum(F.col("n") * F.col("ratio")) / F.sum("n")).alias("mean_ratio"), F.max("ratio").alias("highest_ratio"), F.log1p(outstanding).alias("outstanding"))
+    return docs.withColumn("text_hash", F.xxhash64(text)).join(found, "text_hash", "left").fillna(0.0, list(FEATURES)).drop("text_hash")
 
 
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text", out: str = "toxicity") -> DataFrame:
     """docs with the probability `out` that a text is toxic. Null, empty and
     wordless texts get what an ordinary text of average words would."""
-    columns = docs.columns
-    found = with_features(docs.select(F.struct("*").alias("doc"), F.col(text).alias("text")), model, "text")
-    total = sum((F.col("features")[k] * float(w) for k, w in enumerate(model.weights[:3])), F.lit(float(model.weights[3])))
-    return found.select(*[F.col("doc").getField(c).alias(c) for c in columns], (1 / (1 + F.exp(-total))).alias(out))
+    total = sum((F.col(name) * float(w) for name, w in zip(FEATURES, model.weights[:3], strict=True)), F.lit(float(model.weights[3])))
+    return with_features(docs, model, text).select(*docs.columns, (1 / (1 + F.exp(-total))).alias(out))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -176,6 +176,35 @@ def test_languages_and_toxicity_held_out(spark):
     assert scored.selectExpr("avg(int(predicted = toxic))").first()[0] > 0.95
 
 
+def test_toxicity_counts_grams_exactly(spark):
+    # Made-up words: so many distinct grams that a table of bounded size would mix them up.
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=12)) for _ in range(60_000)]
+    docs = [(i, " ".join(words[i * 300 : i * 300 + 300])) for i in range(200)]
+    labelled = spark.createDataFrame([(t, i % 2) for i, t in docs], "text string, toxic int")
+    counts = toxicity.count_grams(labelled)
+    letters = [" " * 4 + w + " " for w in words]
+    grams = {w[i : i + 5] for w in letters for i in range(len(w) - 4)}
+    assert counts.count() == len(grams) > 500_000
+    word = words[0]
+    own = [Counter(), Counter()]
+    for k, w in enumerate(letters):
+        own[k // 300 % 2].update(w[i : i + 5] for i in range(len(w) - 4))
+    seen, kinds = [Counter(), Counter()], [Counter(), Counter()]
+    for c in (0, 1):
+        for g, n in own[c].items():
+            seen[c][g[:4]] += n
+            kinds[c][g[:4]] += 1
+    lower, lower_context = Counter(g[1:] for g in grams), Counter(g[1:4] for g in grams)
+    total = 0.0
+    for g in (letters[0][i : i + 5] for i in range(len(word) + 1)):
+        shared = (lower[g[1:]] + 1 / 500) / (lower_context[g[1:4]] + 1)
+        logs = [math.log((max(own[c][g] - 0.75, 0) + 0.75 * kinds[c][g[:4]] * shared) / seen[c][g[:4]] if seen[c][g[:4]] else shared) for c in (0, 1)]
+        total += logs[1] - logs[0]
+    found = toxicity.word_ratios(spark.createDataFrame([(word,)], "text string"), counts).collect()
+    assert [r.ratio for r in found] == pytest.approx([total / (len(word) + 1)])
+
+
 def test_unmarked_article_keeps_the_list_in_its_middle():
     parts = [text(11, 60), text(12, 40), "One egg", "Two pears", "Salt", "Some milk", "Flour", text(13, 50), text(14, 30)]
     page = "<body><div><a href=/>Home</a></div>" + "".join(f"<p>{p}</p>" for p in parts) + "<div><a href=/x>Next</a></div></body>"
