@@ -120,7 +120,8 @@ def word_ratios(texts: DataFrame, counts: DataFrame) -> DataFrame:
 def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text") -> ToxicityModel:
     """Fits the counts on three quarters of the labelled documents and, on at
     most CALIBRATION of the others, what the features weigh. labels: doc_id,
-    toxic (1 or 0; rows with a null count as unlabelled)."""
+    toxic (1 or 0; rows with a null count as unlabelled). Without both kinds
+    among those others, the features aren't weighed."""
     known = labels.select(F.col("doc_id").alias("id"), "toxic").dropna().groupBy("id").agg(F.max("toxic").alias("toxic"))
     n_known = known.count()
     sides = F.broadcast(known) if n_known <= BROADCAST_LABELS else known  # beyond that, the texts are shuffled
@@ -129,7 +130,8 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     model = ToxicityModel(counts)
     share = min(1.0, CALIBRATION / max(1, n_known / 4))
     rows = with_features(found.filter(F.col("part") < 0.25 * share), model, "text").select(*FEATURES, "toxic").toArrow().to_pandas()
-    model.weights = fitted(rows[list(FEATURES)].to_numpy(dtype=float), rows["toxic"].to_numpy(dtype=float))
+    if rows["toxic"].nunique() == 2:
+        model.weights = fitted(rows[list(FEATURES)].to_numpy(dtype=float), rows["toxic"].to_numpy(dtype=float))
     return model
 
 
@@ -172,7 +174,10 @@ def with_features(docs: DataFrame, model: ToxicityModel, text: str) -> DataFrame
 
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text", out: str = "toxicity") -> DataFrame:
     """docs with the probability `out` that a text is toxic. Null, empty and
-    wordless texts get what an ordinary text of average words would."""
+    wordless texts get what an ordinary text of average words would. If the
+    labelled documents didn't suffice to weigh the features, it is 0."""
+    if model.weights is None:
+        return docs.withColumn(out, F.lit(0.0))
     total = sum((F.col(name) * float(w) for name, w in zip(FEATURES, model.weights[:3], strict=True)), F.lit(float(model.weights[3])))
     return with_features(docs, model, text).select(*docs.columns, (1 / (1 + F.exp(-total))).alias(out))
 

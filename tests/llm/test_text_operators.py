@@ -205,6 +205,13 @@ def test_toxicity_counts_grams_exactly(spark):
     assert [r.ratio for r in found] == pytest.approx([total / (len(word) + 1)])
 
 
+def test_documents_stay_if_no_label_helps(spark, tmp_path):
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(odd_texts())], "doc_id long, text string")
+    for name, labels in (("empty", []), ("null", [(1, None)]), ("others", [(900, 1), (901, 0)])):
+        spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        assert corpus_pipeline.drop_toxic(spark, docs, f"{tmp_path}/{name}").count() == docs.count()
+
+
 def test_unmarked_article_keeps_the_list_in_its_middle():
     parts = [text(11, 60), text(12, 40), "One egg", "Two pears", "Salt", "Some milk", "Flour", text(13, 50), text(14, 30)]
     page = "<body><div><a href=/>Home</a></div>" + "".join(f"<p>{p}</p>" for p in parts) + "<div><a href=/x>Next</a></div></body>"
