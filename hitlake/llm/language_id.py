@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from hitlake.llm.pieces import CHUNK, Lattice, Vocabulary, WordTable, letter_words, split_long, vocabulary
 from hitlake.llm.tables import on_columns, read, slices
 
-LONGEST_PIECE = 8  # characters
 SLICE = 4_000_000  # characters worked on at once
 BOOST = np.exp(5.0)  # for each character, so that products of a word stay in range
 SMOOTHING = 0.5
@@ -34,7 +33,7 @@ def piece_counts(vocab: Vocabulary, words: Counter[bytes]) -> np.ndarray:
     types = list(words)
     for i in range(0, len(types), CHUNK):
         parts, owner = split_long(types[i : i + CHUNK])
-        lattice = Lattice(parts, vocab, LONGEST_PIECE)
+        lattice = Lattice(parts, vocab)
         each = np.fromiter(map(words.__getitem__, types[i : i + CHUNK]), dtype=float)
         weight = np.repeat(each[owner[lattice.order]], lattice.lengths)
         for k, ids in lattice.ids.items():
@@ -58,7 +57,7 @@ class LanguageModel:
     def log_likelihoods(self, words: list[bytes]) -> np.ndarray:
         """Word x language: the log of the sum over all segmentations."""
         parts, owner = split_long(words)
-        lattice = Lattice(parts, self.vocab, LONGEST_PIECE)
+        lattice = Lattice(parts, self.vocab)
         n, first = len(parts), lattice.starts + np.arange(len(parts))  # a place before each character and after the last
         forward = np.zeros((len(lattice.codes) + n, len(self.languages)))
         forward[first] = 1

@@ -165,6 +165,12 @@ def test_pieces_round_trip(spark):
     assert {r.i: r.back for r in found} == {i: t or "" for i, t in enumerate(texts)}
 
 
+def test_long_pieces_count_for_languages():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        vocab = Vocabulary(file.read())
+    assert language_id.piece_counts(vocab, Counter({b"function": 3}))[vocab.ids[" function"]] == 3
+
+
 def test_languages_and_toxicity_held_out(spark):
     data = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
     docs = spark.read.parquet(f"{data}/documents.parquet")
