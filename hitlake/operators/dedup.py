@@ -19,16 +19,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitlake.schemas import HIT_KEY, SILVER_COLUMNS
+from hitlake.schemas import HIT_KEY, MONTH, SILVER_COLUMNS
 
 _RN = "__rn"
 
 
+def _order(keys: list[str], first: list[str]) -> list[str]:
+    return first + [c for c in SILVER_COLUMNS if c not in keys and c not in first]
+
+
+def version_order() -> list[str]:
+    """The columns by which the newest version of a hit key is chosen, greatest first."""
+    return _order(HIT_KEY, ["_processed_time", "watch_id"])
+
+
+def watch_order() -> list[str]:
+    """The columns by which the latest row of a hit id is chosen, greatest first."""
+    return _order(["watch_id"], ["event_time", "_processed_time", "user_id", "url"])
+
+
 def top1(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """Keep the first row per `keys` ordered by `order`, then by the
-    remaining clean-layer columns, all descending."""
-    rest = [c for c in SILVER_COLUMNS if c not in keys and c not in order]
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order + rest])
+    """Keep the first row per `keys` ordered by `order`, all descending."""
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
     return df.withColumn(_RN, F.row_number().over(w)).filter(F.col(_RN) == 1).drop(_RN)
 
 
@@ -36,9 +48,13 @@ def latest_version(silver: DataFrame) -> DataFrame:
     """Newest version of each hit key, as a replacing merge would keep.
 
     Ties go to the greatest watch_id, then to the greatest remaining
-    column values in table order; exact repeats collapse to one row.
+    column values in table order; exact repeats collapse to one row. In rows
+    that carry their event month the month is part of the key, which changes
+    no result, as all versions of a hit share their event time, but lets a
+    filter on months reach the scan.
     """
-    return top1(silver, HIT_KEY, ["_processed_time", "watch_id"])
+    month = [MONTH] if MONTH in silver.columns else []
+    return top1(silver, [*month, *HIT_KEY], version_order())
 
 
 def latest_per_watch(silver: DataFrame) -> DataFrame:
@@ -47,4 +63,4 @@ def latest_per_watch(silver: DataFrame) -> DataFrame:
     It must see all months: a newer copy of a hit id may sit in another
     month, so no date filter may run before it.
     """
-    return top1(silver, ["watch_id"], ["event_time", "_processed_time", "user_id", "url"])
+    return top1(silver, ["watch_id"], watch_order())

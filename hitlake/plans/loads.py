@@ -26,6 +26,7 @@ where it is and is merged on read.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -83,6 +84,12 @@ class Warehouse:
     def bronze(self, spark: SparkSession) -> DataFrame:
         return read_layer(spark, self.path("bronze"), with_partitions(BRONZE_SCHEMA, BATCH, MONTH, LOAD))
 
+    def bronze_of(self, spark: SparkSession, loads: list[int]) -> DataFrame:
+        """The raw rows of some loads, without a look at the folders of the others."""
+        schema = with_partitions(BRONZE_SCHEMA, BATCH, MONTH, LOAD)
+        folders = [f"{self.path('bronze')}/{MONTH}=*/{LOAD}={load}" for load in loads]
+        return spark.read.schema(schema).option("basePath", self.path("bronze")).parquet(*folders)
+
     def silver_runs(self, spark: SparkSession) -> DataFrame:
         return read_layer(spark, self.path("silver"), with_partitions(SILVER_SCHEMA, BATCH, MONTH, LOAD))
 
@@ -156,12 +163,25 @@ def claim_files(spark: SparkSession, files: DataFrame, wh: Warehouse) -> tuple[D
     return wh.claimed(spark).filter(F.col(LOAD).isin(loads)), loads
 
 
+def fixed_files(landing: DataFrame) -> tuple[DataFrame, list[int]]:
+    """The files of a set that a retry brings again unchanged, as a micro-batch
+    is, and the id of their load. It follows from the files, so it needs no record."""
+    files = counted(landing).groupBy("landing_file").agg(F.max("landed_at").alias("landed_at"))
+    files = files.withColumn(BATCH, run_id_of(F.col("landing_file")))
+    count, load_id = files.agg(F.count(F.lit(1)), F.xxhash64(F.bit_xor(BATCH), F.count(F.lit(1)))).first()
+    if count == 0:
+        raise NoLandingFiles("no '.parquet' file is waiting in the landing zone")
+    return files.withColumn(LOAD, F.lit(load_id)), [load_id]
+
+
 def load_files(
     spark: SparkSession,
     landing: DataFrame,
     wh: Warehouse,
     skip_consumed: bool = True,
     consume: bool = True,
+    fixed: bool = False,
+    alongside: Callable[[DataFrame], object] | None = None,
 ) -> LoadResult:
     """Load every waiting landing file as one run into the warehouse.
 
@@ -171,16 +191,19 @@ def load_files(
     gate is evaluated after the run is written. A failed gate stops
     nothing. Finally the files are marked consumed (unless `consume` is
     False, as when a run fails between loading and consuming).
+
+    With `fixed`, a retry brings exactly the same files (a micro-batch), and
+    whoever brings them keeps track of them. `alongside` gets the load's clean
+    rows and runs while the layers are written, so it must bear being repeated.
     """
-    files, loads = claim_files(spark, waiting_files(spark, landing, wh, skip_consumed), wh)
+    files, loads = fixed_files(landing) if fixed else claim_files(spark, waiting_files(spark, landing, wh, skip_consumed), wh)
     rows = counted(landing).withColumn(BATCH, run_id_of(F.col("landing_file")))
     raw = conform.conform_landing(rows.join(files.select(BATCH, LOAD), BATCH), keep=[BATCH, LOAD])
 
     write_hits(raw, wh.path("bronze"), RAW_SORT)
     # The written raw rows are the durable input of everything downstream:
     # reading them back cuts the lineage to the landing scan.
-    # Only the partitions of these loads are read.
-    stored = wh.bronze(spark).filter(F.col(LOAD).isin(loads))
+    stored = wh.bronze_of(spark, loads)
 
     valid = stored.filter(rules.is_valid())
     clean = conform.to_clean_rows(valid, F.col("_ingestion_time"), keep=[BATCH, LOAD])
@@ -192,6 +215,8 @@ def load_files(
         lambda: write_hits(rules.quarantined_hits(stored), wh.path("quarantine"), RAW_SORT),
         lambda: write_audit(runs.select(*AUDIT_SCHEMA.fieldNames(), BATCH, LOAD), wh.path("audit")),
     ]
+    if alongside:
+        writes.append(lambda: alongside(clean.select(*SILVER_COLUMNS)))
     with ThreadPoolExecutor(max_workers=len(writes)) as pool:
         for done in [pool.submit(inheritable_thread_target(spark)(w)) for w in writes]:
             done.result()
@@ -203,7 +228,7 @@ def load_files(
 
 def per_run_latest(clean: DataFrame) -> DataFrame:
     """Newest version of each hit key within each run."""
-    return dedup.top1(clean, [BATCH, *HIT_KEY], ["_processed_time", "watch_id"])
+    return dedup.top1(clean, [BATCH, *HIT_KEY], dedup.version_order())
 
 
 def run_metrics(stored: DataFrame, files: DataFrame) -> DataFrame:
@@ -272,7 +297,7 @@ def upsert_by_month(spark: SparkSession, history: DataFrame, wh: Warehouse, out:
     hist = history.select(*SILVER_COLUMNS).withColumn(MONTH, month_key("event_date"))
     months = runs.select(MONTH).distinct()
     touched = hist.join(months, MONTH, "left_semi")
-    merged = dedup.latest_version(touched.unionByName(runs)).withColumn(MONTH, month_key("event_date"))
+    merged = dedup.latest_version(touched.unionByName(runs).drop(MONTH)).withColumn(MONTH, month_key("event_date"))
     write_by_month(merged, out, CLEAN_SORT)
     rewritten = read_layer(spark, out, with_partitions(SILVER_SCHEMA, MONTH))
     # Untouched months keep their files; readers still merge their versions

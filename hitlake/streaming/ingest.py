@@ -21,7 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hitlake.operators import conform, dedup
 from hitlake.plans.loads import LoadResult, Warehouse, load_files
-from hitlake.plans.marts_incremental import refresh_after_load
+from hitlake.plans.clean_view import create_view, update_view, view_table
+from hitlake.plans.marts_incremental import gold_table, refresh_gold, write_full_gold
 from hitlake.schemas import HIT_KEY, LOAD, SILVER_COLUMNS, SILVER_SCHEMA, TRACKER_SCHEMA, with_partitions
 from hitlake.sinks import CLEAN_SORT, write_hits
 from hitlake.sources.landing import LOADABLE_SUFFIX, qualified, with_file_tags
@@ -83,19 +84,21 @@ def start_landing_load(
     warehouse_root: str,
     checkpoint: str,
     trigger: dict | None = None,
+    alongside: Callable[[DataFrame], object] | None = None,
     after_load: Callable[[SparkSession, LoadResult], None] | None = None,
 ) -> StreamingQuery:
     """Start the file-by-file load of a landing stream into a warehouse.
 
     Each micro-batch is one run of `load_files`: raw rows, clean upsert,
-    rejects, audit row and gate. `after_load` runs after the batch's layers
-    are written (for example to refresh the mart).
+    rejects, audit row and gate. `alongside` gets the batch's clean rows while
+    its layers are written (for example to refresh the mart), `after_load` runs
+    once they are. Both may run again for a batch that was interrupted.
     """
     wh = Warehouse(warehouse_root)
 
     def load(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        loaded = load_files(spark, batch, wh, skip_consumed=False)
+        loaded = load_files(spark, batch, wh, fixed=True, alongside=alongside)
         if after_load is not None:
             after_load(spark, loaded)
 
@@ -120,16 +123,24 @@ def run_mart_stream(
     warehouse_root: str,
     checkpoint: str,
 ) -> None:
-    """Load files as they stream in and refresh the gold rows of the dates
-    each micro-batch changes, on top of the stored clean history."""
+    """Load files as they stream in and keep the gold table current, on top of
+    the stored clean history.
 
-    def refresh(spark: SparkSession, loaded: LoadResult) -> None:
-        wh = loaded.warehouse
-        refresh_after_load(spark, history, wh, loaded.loads, wh.path("gold"))
+    Each micro-batch updates the stored clean view and rebuilds the gold rows of
+    the dates that it changed there.
+    """
+    wh = Warehouse(warehouse_root)
+    view, gold = view_table(wh.path("clean_view")), gold_table(wh.path("gold"))
+    if not view.exists(spark):
+        create_view(spark, history, view)
+    if not gold.exists(spark):
+        write_full_gold(spark, view, gold)
 
-    q = start_landing_load(
-        landing_stream(spark, landing_root), warehouse_root, checkpoint, after_load=refresh
-    )
+    def refresh(clean: DataFrame) -> None:
+        update_view(clean.sparkSession, view, clean)
+        refresh_gold(clean.sparkSession, view, gold)
+
+    q = start_landing_load(landing_stream(spark, landing_root), warehouse_root, checkpoint, alongside=refresh)
     q.awaitTermination()
 
 
