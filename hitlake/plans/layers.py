@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from hitlake.operators import checks, conform, dedup, rules, views
 from hitlake.operators.audit import recent_rows as _recent_rows
-from hitlake.schemas import BRONZE_COLUMNS, SILVER_COLUMNS, with_partitions, BRONZE_SCHEMA, MONTH
+from hitlake.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, LOAD, MONTH, QUARANTINE_COLUMNS, QUARANTINE_SCHEMA, with_partitions
 from hitlake.session import new_work_dir, use_utc
-from hitlake.sinks import RAW_SORT, write_by_month
+from hitlake.sinks import RAW_SORT, new_load_id, write_by_month, write_hits
 from hitlake.sources import Dataset, read_layer
 
 # Load time used when routing raw rows outside a landing run.
@@ -28,9 +28,16 @@ def valid_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.valid_hits(_ds(spark, data_dir).bronze(spark))
 
 
-def quarantined_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw rows meeting any reject condition, code wrapped to tinyint."""
-    return rules.quarantined_hits(_ds(spark, data_dir).bronze(spark))
+def quarantined_hits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Appends the raw rows that meet any reject condition to a reject layer by
+    event month, their traffic-source code wrapped to tinyint.
+
+    Returns the reject layer as written.
+    """
+    rejects = rules.quarantined_hits(_ds(spark, data_dir).bronze(spark))
+    out = out_dir or new_work_dir(spark, "quarantine")
+    write_hits(rejects.withColumn(LOAD, new_load_id()), out, RAW_SORT)
+    return read_layer(spark, out, with_partitions(QUARANTINE_SCHEMA, MONTH, LOAD)).select(*QUARANTINE_COLUMNS)
 
 
 def unrouted_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,16 +87,12 @@ def latest_per_watch(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows loaded in the five minutes before the last load plus a minute."""
     bronze = _ds(spark, data_dir).bronze(spark)
-    now = last_load_plus_minute(bronze)
-    joined = bronze.crossJoin(F.broadcast(now))
-    return _recent_rows(joined, "_ingestion_time", F.col("__now")).drop("__now")
+    # As a subquery, the time is known before the scan, which can then skip older files.
+    return _recent_rows(bronze, "_ingestion_time", last_load_plus_minute(bronze).scalar())
 
 
 def last_load_plus_minute(bronze: DataFrame) -> DataFrame:
-    """One row, one column `__now`: the latest raw load time plus 60 seconds.
-
-    A one-row aggregate, so broadcasting it is always safe.
-    """
+    """One row, one column `__now`: the latest raw load time plus 60 seconds."""
     return bronze.agg((F.max("_ingestion_time") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(1))).alias("__now"))
 
 
@@ -113,7 +116,7 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four data tests of the clean view, one row each."""
     ds = _ds(spark, data_dir)
-    view = views.silver_view(ds.silver(spark)).cache()
+    view = views.silver_view(ds.silver(spark)).select("event_date", "watch_id")
     return checks.silver_data_tests(view, views.bronze_view(ds.bronze(spark)))
 
 

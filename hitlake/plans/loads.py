@@ -11,11 +11,11 @@ and file.
 
 Warehouse layout (Parquet folders below one root):
 
-    bronze/      raw rows, by event_month and _load_id
+    bronze/      raw rows, by event_month and _load_id; bronze-<n> after n resets
     silver/      each run's clean rows, one per hit key, by event_month
                  and _load_id; readers merge versions (newest wins)
     quarantine/  rejected rows, by event_month and _load_id
-    audit/       one row per run, by _load_id
+    audit/       one row per run with its gate verdict, by _load_id
     consumed/    one row per loaded file, so no file loads twice
     gold/        the marketing mart
 
@@ -61,6 +61,7 @@ from hitlake.sources import Dataset, read_layer
 from hitlake.sources.landing import NoLandingFiles, counted
 
 RUN_PREFIX = "scheduled__"
+RUN_SCHEMA = T.StructType([*AUDIT_SCHEMA, T.StructField("passed", T.BooleanType())])
 CONSUMED_SCHEMA = T.StructType([T.StructField("landing_file", STRING), T.StructField("landed_at", TIMESTAMP)])
 # Load time used when rebuilding layers from the raw layer.
 BACKFILL_TIME = dt.datetime(2024, 5, 1)
@@ -81,14 +82,33 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
+    def _resets(self, spark: SparkSession) -> int:
+        """How often the raw layer has been reset; each time leaves a numbered folder."""
+        count = 0
+        while path_exists(spark, self.path(f"bronze-{count + 1}")):
+            count += 1
+        return count
+
+    def raw_path(self, spark: SparkSession) -> str:
+        """Where the raw layer lies since its last reset."""
+        count = self._resets(spark)
+        return self.path(f"bronze-{count}" if count else "bronze")
+
+    def reset_raw(self, spark: SparkSession) -> None:
+        """Starts the raw layer anew, empty. The other layers stay, and so do the
+        old raw rows' files, which nothing reads any more."""
+        empty = spark.createDataFrame([], with_partitions(BRONZE_SCHEMA, BATCH, MONTH, LOAD))
+        empty.write.parquet(self.path(f"bronze-{self._resets(spark) + 1}"))
+
     def bronze(self, spark: SparkSession) -> DataFrame:
-        return read_layer(spark, self.path("bronze"), with_partitions(BRONZE_SCHEMA, BATCH, MONTH, LOAD))
+        return read_layer(spark, self.raw_path(spark), with_partitions(BRONZE_SCHEMA, BATCH, MONTH, LOAD))
 
     def bronze_of(self, spark: SparkSession, loads: list[int]) -> DataFrame:
         """The raw rows of some loads, without a look at the folders of the others."""
         schema = with_partitions(BRONZE_SCHEMA, BATCH, MONTH, LOAD)
-        folders = [f"{self.path('bronze')}/{MONTH}=*/{LOAD}={load}" for load in loads]
-        return spark.read.schema(schema).option("basePath", self.path("bronze")).parquet(*folders)
+        path = self.raw_path(spark)
+        folders = [f"{path}/{MONTH}=*/{LOAD}={load}" for load in loads]
+        return spark.read.schema(schema).option("basePath", path).parquet(*folders)
 
     def silver_runs(self, spark: SparkSession) -> DataFrame:
         return read_layer(spark, self.path("silver"), with_partitions(SILVER_SCHEMA, BATCH, MONTH, LOAD))
@@ -97,7 +117,8 @@ class Warehouse:
         return read_layer(spark, self.path("quarantine"), with_partitions(QUARANTINE_SCHEMA, BATCH, MONTH, LOAD))
 
     def audit(self, spark: SparkSession) -> DataFrame:
-        return read_layer(spark, self.path("audit"), with_partitions(AUDIT_SCHEMA, BATCH, LOAD))
+        """One row per run: its audit figures and whether it passed the quality gate."""
+        return read_layer(spark, self.path("audit"), with_partitions(RUN_SCHEMA, BATCH, LOAD))
 
     def claimed(self, spark: SparkSession) -> DataFrame:
         """Every file that a load has begun to write, with that load's id."""
@@ -200,7 +221,7 @@ def load_files(
     rows = counted(landing).withColumn(BATCH, run_id_of(F.col("landing_file")))
     raw = conform.conform_landing(rows.join(files.select(BATCH, LOAD), BATCH), keep=[BATCH, LOAD])
 
-    write_hits(raw, wh.path("bronze"), RAW_SORT)
+    write_hits(raw, wh.raw_path(spark), RAW_SORT)
     # The written raw rows are the durable input of everything downstream:
     # reading them back cuts the lineage to the landing scan.
     stored = wh.bronze_of(spark, loads)
@@ -213,7 +234,7 @@ def load_files(
     writes = [
         lambda: write_hits(per_run_latest(clean), wh.path("silver"), CLEAN_SORT),
         lambda: write_hits(rules.quarantined_hits(stored), wh.path("quarantine"), RAW_SORT),
-        lambda: write_audit(runs.select(*AUDIT_SCHEMA.fieldNames(), BATCH, LOAD), wh.path("audit")),
+        lambda: write_audit(runs.select(*RUN_SCHEMA.fieldNames(), BATCH, LOAD), wh.path("audit")),
     ]
     if alongside:
         writes.append(lambda: alongside(clean.select(*SILVER_COLUMNS)))
@@ -274,10 +295,7 @@ def runs_report(runs: DataFrame) -> DataFrame:
 
 def stored_runs(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """The run table as recorded in the warehouse's audit log."""
-    audit = wh.audit(spark)
-    return runs_report(
-        audit.withColumn("passed", gate_passed(F.col("invalid_percent")))
-    )
+    return runs_report(wh.audit(spark))
 
 
 def merged_clean_layer(spark: SparkSession, history: DataFrame, wh: Warehouse) -> DataFrame:
@@ -293,15 +311,15 @@ def upsert_by_month(spark: SparkSession, history: DataFrame, wh: Warehouse, out:
     Returns the whole merged layer as readers see it: rewritten months plus
     untouched ones, one row per hit key.
     """
-    runs = wh.silver_runs(spark).select(*SILVER_COLUMNS).withColumn(MONTH, month_key("event_date"))
-    hist = history.select(*SILVER_COLUMNS).withColumn(MONTH, month_key("event_date"))
+    runs = wh.silver_runs(spark).select(*SILVER_COLUMNS).withColumn(MONTH, month_key("event_time"))
+    hist = history.select(*SILVER_COLUMNS).withColumn(MONTH, month_key("event_time"))
     months = runs.select(MONTH).distinct()
     touched = hist.join(months, MONTH, "left_semi")
-    merged = dedup.latest_version(touched.unionByName(runs).drop(MONTH)).withColumn(MONTH, month_key("event_date"))
+    merged = dedup.latest_version(touched.unionByName(runs).drop(MONTH)).withColumn(MONTH, month_key("event_time"))
     write_by_month(merged, out, CLEAN_SORT)
     rewritten = read_layer(spark, out, with_partitions(SILVER_SCHEMA, MONTH))
     # Untouched months keep their files; readers still merge their versions
-    # (a key never spans months, as the month derives from its event time).
+    # (a key never spans months, as its event time is part of it).
     untouched = dedup.latest_version(hist.join(months, MONTH, "left_anti").select(*SILVER_COLUMNS))
     return rewritten.select(*SILVER_COLUMNS).unionByName(untouched)
 
@@ -415,44 +433,6 @@ def bronze_backfill(spark: SparkSession, data_dir: str, now: dt.datetime = BACKF
     )
 
 
-def expire(df: DataFrame, load_col: str, now: dt.datetime, years: int = RETENTION_YEARS) -> DataFrame:
-    """Rows still within retention: loaded less than `years` calendar years ago."""
-    return df.filter(plus_years(load_col, years) > F.lit(now).cast("timestamp"))
-
-
-def retention_sweep(spark: SparkSession, data_dir: str, now: dt.datetime = RETENTION_NOW) -> DataFrame:
-    """Expire clean and reject rows three years after load; rewrite both
-    layers without them and report kept and expired rows per month.
-
-    Expiry goes by load time, never by event month; the raw layer never
-    expires.
-    """
-    ds, wh = _start(spark, data_dir, "retention")
-    layers = [
-        ("silver", ds.silver(spark), "_processed_time", CLEAN_SORT),
-        ("quarantine", ds.quarantine(spark), "_ingestion_time", RAW_SORT),
-    ]
-    reports = []
-    for name, df, load_col, sort in layers:
-        write_by_month(expire(df, load_col, now), wh.path(name), sort)
-        kept = plus_years(load_col, RETENTION_YEARS) > F.lit(now).cast("timestamp")
-        reports.append(
-            df.groupBy(F.lit(name).alias("layer"), month_key("event_date").alias(MONTH)).agg(
-                F.count_if(kept).alias("kept_rows"), F.count_if(~kept).alias("expired_rows")
-            )
-        )
-    return reports[0].unionByName(reports[1])
-
-
-def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact the clean layer to its newest version per hit key.
-
-    The compacted layer is written to a new folder by month; the old layer
-    stays readable (and correct, as readers merge versions) until the new
-    folder is swapped in.
-    """
-    ds, wh = _start(spark, data_dir, "compaction")
-    compacted = dedup.latest_version(ds.silver(spark))
-    write_by_month(compacted, wh.path("silver"), CLEAN_SORT)
-    stored = read_layer(spark, wh.path("silver"), with_partitions(SILVER_SCHEMA, MONTH))
-    return stored.select(*SILVER_COLUMNS)
+def within_retention(load_col: str, now: dt.datetime) -> Column:
+    """True for rows loaded less than three calendar years before `now`."""
+    return plus_years(load_col, RETENTION_YEARS) > F.lit(now).cast("timestamp")

@@ -2,6 +2,8 @@
 
 from hitlake.streaming.ingest import (
     landing_stream,
+    read_alerts,
+    run_alert_stream,
     run_dedup_stream,
     run_landing_load,
     run_mart_stream,
@@ -10,6 +12,8 @@ from hitlake.streaming.ingest import (
 
 __all__ = [
     "landing_stream",
+    "read_alerts",
+    "run_alert_stream",
     "run_dedup_stream",
     "run_landing_load",
     "run_mart_stream",

@@ -17,14 +17,15 @@ from collections.abc import Callable
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from hitlake.operators import conform, dedup
 from hitlake.plans.loads import LoadResult, Warehouse, load_files
 from hitlake.plans.clean_view import create_view, update_view, view_table
 from hitlake.plans.marts_incremental import gold_table, refresh_gold, write_full_gold
-from hitlake.schemas import HIT_KEY, LOAD, SILVER_COLUMNS, SILVER_SCHEMA, TRACKER_SCHEMA, with_partitions
-from hitlake.sinks import CLEAN_SORT, write_hits
+from hitlake.schemas import AUDIT_SCHEMA, HIT_KEY, LOAD, SILVER_COLUMNS, SILVER_SCHEMA, TRACKER_SCHEMA, with_partitions
+from hitlake.sinks import CLEAN_SORT, write_audit, write_hits
 from hitlake.sources.landing import LOADABLE_SUFFIX, qualified, with_file_tags
 from hitlake.sources.tables import read_layer
 
@@ -144,6 +145,35 @@ def run_mart_stream(
     q.awaitTermination()
 
 
+ALERT_COLUMNS = ["landing_file", "b_rows", "d_rows", "invalid_percent", "processed_at"]
+
+
+def run_alert_stream(spark: SparkSession, landing_root: str, warehouse_root: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+    """Load files as they stream in, append every run that fails the quality
+    gate to the warehouse's alerts, and return these.
+
+    Each run's verdict is stored with its audit row. Alerts are partitioned by
+    load, and a micro-batch that is replayed has the same load id, so it replaces
+    its own alerts. A failed gate stops nothing.
+    """
+    wh = Warehouse(warehouse_root)
+
+    def alert(spark: SparkSession, loaded: LoadResult) -> None:
+        failed = wh.audit(spark).filter(F.col(LOAD).isin(loaded.loads) & ~F.col("passed"))
+        write_audit(failed.withColumnRenamed("file_name", "landing_file").select(*ALERT_COLUMNS, LOAD), wh.path("alerts"))
+
+    stream = landing_stream(spark, landing_root, files_per_batch=files_per_batch)
+    start_landing_load(stream, warehouse_root, checkpoint, after_load=alert).awaitTermination()
+    return read_alerts(spark, wh)
+
+
+def read_alerts(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """One row per run that failed the quality gate in a stream."""
+    types = {f.name: f.dataType for f in AUDIT_SCHEMA}
+    fields = [T.StructField(c, types.get(c, T.StringType())) for c in ALERT_COLUMNS]
+    return read_layer(spark, wh.path("alerts"), with_partitions(T.StructType(fields), LOAD)).select(*ALERT_COLUMNS)
+
+
 def newest_versions(clean: DataFrame) -> DataFrame:
     """Streaming top-1 per hit key, kept in the state store with no expiry.
 

@@ -89,13 +89,13 @@ def test_checks_fail_on_bad_input(spark, ds):
 
 
 def test_retention_boundary(spark):
-    from hitlake.plans.loads import expire
+    from hitlake.plans.loads import within_retention
 
     # Made-up load times around the three-year boundary.
     df = spark.createDataFrame(
         [(dt.datetime(2021, 7, 1, 0, 0, 0),), (dt.datetime(2021, 7, 1, 0, 0, 1),)], "_processed_time timestamp"
     )
-    kept = expire(df, "_processed_time", dt.datetime(2024, 7, 1)).collect()
+    kept = df.filter(within_retention("_processed_time", dt.datetime(2024, 7, 1))).collect()
     assert [r[0] for r in kept] == [dt.datetime(2021, 7, 1, 0, 0, 1)]
 
 

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import data_root, diff, duck
-from hitlake.plans import audits, gold, landing, layers, loads
+from hitlake.plans import audits, gold, landing, layers, loads, maintenance
 from hitlake.plans import reference_sql as ref
 
 CASES = {
@@ -20,7 +20,7 @@ CASES = {
     "latest_version": (layers.latest_version, ref.LATEST_VERSION_SQL),
     "latest_per_watch": (layers.latest_per_watch, ref.LATEST_PER_WATCH_SQL),
     "silver_view": (layers.silver_view, ref.SILVER_VIEW_SQL),
-    "silver_compaction": (loads.silver_compaction, ref.SILVER_COMPACTION_SQL),
+    "silver_compaction": (maintenance.silver_compaction, ref.SILVER_COMPACTION_SQL),
     "mart_refresh": (gold.mart_refresh, ref.MARKETING_MART_SQL),
     "mart_monthly_rollup": (gold.mart_monthly_rollup, ref.MONTHLY_ROLLUP_SQL),
     "top_campaigns_by_revenue": (gold.top_campaigns_by_revenue, ref.TOP_CAMPAIGNS_SQL),
@@ -52,7 +52,7 @@ CASES = {
     "event_date_mismatch": (landing.event_date_mismatch, ref.EVENT_DATE_MISMATCH_SQL),
     "late_arrival_report": (landing.late_arrival_report, ref.LATE_ARRIVAL_SQL),
     "quarantine_rule_breakdown": (layers.quarantine_rule_breakdown, ref.QUARANTINE_RULE_BREAKDOWN_SQL),
-    "retention_sweep": (loads.retention_sweep, ref.RETENTION_SWEEP_SQL),
+    "retention_sweep": (maintenance.retention_sweep, ref.RETENTION_SWEEP_SQL),
     "bronze_backfill": (loads.bronze_backfill, ref.BRONZE_BACKFILL_SQL),
     "duplicate_load_report": (landing.duplicate_load_report, ref.DUPLICATE_LOAD_REPORT_SQL),
     "landing_null_profile": (landing.landing_null_profile, ref.LANDING_NULL_PROFILE_SQL),
