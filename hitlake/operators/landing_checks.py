@@ -115,3 +115,33 @@ def watch_id_collisions(bronze_rows: DataFrame) -> DataFrame:
         )
         .filter(F.col("keys") >= 2)
     )
+
+
+def burst_features(hits: DataFrame) -> DataFrame:
+    """Per load (landing_file, load_time): rows, robots, and how much of the load
+    comes from one visitor or falls in one minute.
+
+    Visitor id 0 and times of the epoch's day stand for missing values and don't
+    count as a visitor or minute. Rows are first counted by visitor and by minute,
+    so no load has to fit into one task.
+    """
+    load, n = ["landing_file", "load_time"], F.col("n")
+    real_user, real_time = F.col("user_id") != 0, F.to_date("event_time") > F.lit("1970-01-01").cast("date")
+    by_user = hits.groupBy(*load, "user_id").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("is_robot") > 0).alias("robots"))
+    loads = by_user.groupBy(*load).agg(
+        F.sum("n").alias("rows"),
+        F.sum("robots").alias("robot_rows"),
+        F.count_if(real_user).alias("users"),
+        F.coalesce(F.max(F.when(real_user, n)), F.lit(0)).alias("top_user_rows"),
+    )
+    by_minute = hits.filter(real_time).groupBy(*load, F.date_trunc("minute", "event_time").alias("minute")).agg(F.count(F.lit(1)).alias("n"))
+    busiest = by_minute.groupBy(*load).agg(F.max("n").alias("top_minute_rows"))
+    return loads.join(busiest, load, "left").select(
+        *load,
+        "rows",
+        "robot_rows",
+        (F.col("robot_rows") / F.col("rows")).alias("robot_share"),
+        "users",
+        "top_user_rows",
+        F.coalesce("top_minute_rows", F.lit(0)).alias("top_minute_rows"),
+    )

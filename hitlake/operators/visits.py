@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitlake.functions import normalize
+from hitlake.functions import normalize, utc_date
 from hitlake.operators.marts import CAMPAIGN
 
 PAUSE_SECONDS = 30 * 60  # a longer one starts a new visit
@@ -30,7 +30,7 @@ def visitor_sessions(view: DataFrame) -> DataFrame:
 
     Hits of the same second are taken in the order of their ids.
     """
-    slim = view.select("user_id", "event_date", "event_time", "watch_id", "url", *CAMPAIGN, "param_price", "is_not_bounce")
+    slim = view.select("user_id", utc_date("event_time").alias("event_date"), "event_time", "watch_id", "url", *CAMPAIGN, "param_price", "is_not_bounce")
     hits = _numbered(slim, ["user_id", "event_date"], ["event_time", "watch_id"], "event_time", "event_time")
     hit = F.struct("event_time", "watch_id", "url", *[normalize(c).alias(c) for c in CAMPAIGN])
     parts = hits.groupBy("user_id", "event_date", "visit").agg(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitlake.operators import approx, marts, reports, views, visits
+from hitlake.operators import approx, marts, reports, views, visitors, visits
 from hitlake.schemas import MART_SCHEMA
 from hitlake.session import new_work_dir, use_utc
 from hitlake.sinks import write_table
@@ -123,3 +123,18 @@ def approx_daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views of the clean history grouped into visits."""
     return visits.visitor_sessions(_view(spark, data_dir))
+
+
+def order_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and revenue by the campaign that last brought the buyer."""
+    return visitors.order_attribution(_view(spark, data_dir))
+
+
+def visitor_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returning visitors and their revenue by month of first visit."""
+    return visitors.cohort_retention(_view(spark, data_dir))
+
+
+def visitor_identity_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitor ids merged into people by the order numbers that they share."""
+    return visitors.visitor_identities(_view(spark, data_dir))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hitlake.operators import conform, landing_checks
 from hitlake.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, LOAD, MONTH, with_partitions
 from hitlake.session import new_work_dir, use_utc
 from hitlake.sinks import RAW_SORT, new_load_id, write_hits
-from hitlake.sources import Dataset, landing_inventory, read_layer
+from hitlake.sources import Dataset, counted, landing_inventory, read_layer
 from hitlake.sources import scan_landing as _scan
 
 
@@ -68,3 +69,11 @@ def watch_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hit ids the tracker reused for different hits across files."""
     raw = conform.conform_landing(_scan(_landing(spark, data_dir)))
     return landing_checks.watch_id_collisions(raw)
+
+
+def robot_file_burst_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Robot share and burst measures of each waiting file and each earlier raw load."""
+    columns = ["landing_file", F.col("_ingestion_time").alias("load_time"), "user_id", "event_time", "is_robot"]
+    waiting = conform.conform_landing(counted(_landing(spark, data_dir)), keep=["landing_file"]).select(*columns)
+    earlier = Dataset(data_dir).bronze(spark).withColumn("landing_file", F.lit("")).select(*columns)
+    return landing_checks.burst_features(waiting.unionByName(earlier))

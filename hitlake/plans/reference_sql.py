@@ -448,3 +448,42 @@ t AS (SELECT fk.landing_file, coalesce(h.seen, false) OR fk.landing_file <> f.fi
 SELECT landing_file, CAST(count(upd) AS BIGINT) AS clean_keys, CAST(count_if(upd) AS BIGINT) AS updates,
        CAST(count(upd) - count_if(upd) AS BIGINT) AS inserts
 FROM (SELECT DISTINCT landing_file FROM ({_CONFORMED})) LEFT JOIN t USING (landing_file) GROUP BY 1"""
+
+
+_ORDERS = f"""
+SELECT param_order_id, arg_min(user_id, (event_time, watch_id)) AS user_id, min(event_time) AS event_time,
+       arg_min(event_date, (event_time, watch_id)) AS event_date, max(param_price) AS price
+FROM ({SILVER_VIEW}) WHERE param_price > 0 AND param_order_id NOT IN ('', '0') GROUP BY 1"""
+
+ORDER_ATTRIBUTION_SQL = f"""
+WITH t AS (SELECT user_id, event_time, watch_id, {norm('utm_source')} AS s, {norm('utm_medium')} AS m, {norm('utm_campaign')} AS c
+           FROM ({SILVER_VIEW}) WHERE {norm('utm_source')} <> ''),
+o AS (SELECT o.param_order_id, any_value(o.event_date) AS event_date, any_value(o.price) AS price,
+             arg_max((s, m, c), (t.event_time, t.watch_id)) FILTER (s IS NOT NULL) AS hit
+      FROM ({_ORDERS}) o LEFT JOIN t ON t.user_id = o.user_id AND t.event_time <= o.event_time GROUP BY 1)
+SELECT {month('event_date')} AS event_month, coalesce(hit[1], '') AS utm_source, coalesce(hit[2], '') AS utm_medium,
+       coalesce(hit[3], '') AS utm_campaign, CAST(count(*) AS BIGINT) AS orders, CAST(sum(price) AS DECIMAL(28, 2)) AS revenue
+FROM o GROUP BY 1, 2, 3, 4"""
+
+COHORT_RETENTION_SQL = f"""
+WITH v AS (SELECT *, min(event_date) OVER (PARTITION BY user_id) AS first FROM ({SILVER_VIEW})),
+c AS (SELECT {month('first')} AS cohort_month, count(DISTINCT user_id) AS cohort_users FROM v GROUP BY 1)
+SELECT cohort_month, {month('event_date')} AS event_month,
+       CAST(any_value((year(event_date) - year(first)) * 12 + month(event_date) - month(first)) AS INTEGER) AS months_since,
+       count(DISTINCT user_id) AS users, any_value(cohort_users) AS cohort_users,
+       count(DISTINCT user_id) / any_value(cohort_users) AS retention, CAST(sum(param_price) AS DECIMAL(28, 2)) AS revenue
+FROM v JOIN c ON cohort_month = {month('first')} GROUP BY 1, 2"""
+
+_LOADED = f"""
+SELECT landing_file, landed_at AS load_time, user_id, event_time, is_robot FROM ({_CONFORMED})
+UNION ALL SELECT '', _ingestion_time, user_id, event_time, is_robot FROM bronze_hits"""
+
+BURST_FEATURES_SQL = f"""
+WITH h AS (SELECT *, count(*) OVER (PARTITION BY landing_file, load_time, user_id) AS of_user,
+                  count(*) OVER (PARTITION BY landing_file, load_time, date_trunc('minute', event_time)) AS of_minute
+           FROM ({_LOADED}))
+SELECT landing_file, load_time, count(*) AS rows, CAST(count_if(is_robot > 0) AS BIGINT) AS robot_rows,
+       count_if(is_robot > 0) / count(*) AS robot_share, count(DISTINCT CASE WHEN user_id <> 0 THEN user_id END) AS users,
+       coalesce(max(CASE WHEN user_id <> 0 THEN of_user END), 0) AS top_user_rows,
+       coalesce(max(CASE WHEN {utc_date('event_time')} > DATE '1970-01-01' THEN of_minute END), 0) AS top_minute_rows
+FROM h GROUP BY 1, 2"""

@@ -58,6 +58,9 @@ CASES = {
     "landing_null_profile": (landing.landing_null_profile, ref.LANDING_NULL_PROFILE_SQL),
     "watch_id_collisions": (landing.watch_id_collisions, ref.WATCH_ID_COLLISIONS_SQL),
     "landing_file_runs": (loads.landing_file_runs, ref.LANDING_FILE_RUNS_SQL),
+    "order_attribution": (gold.order_attribution, ref.ORDER_ATTRIBUTION_SQL),
+    "visitor_cohort_retention": (gold.visitor_cohort_retention, ref.COHORT_RETENTION_SQL),
+    "robot_file_burst_features": (landing.robot_file_burst_features, ref.BURST_FEATURES_SQL),
     "upsert_match_report": (loads.upsert_match_report, ref.UPSERT_MATCH_REPORT_SQL),
 }
 
@@ -75,6 +78,11 @@ def test_job_matches_reference_sql(spark, sf001, con, name):
 
 
 ODD_CASES = [
+    "order_attribution",
+    "visitor_cohort_retention",
+    "robot_file_burst_features",
+    "silver_compaction",
+    "retention_sweep",
     "mart_refresh",
     "silver_view",
     "quarantined_hits",
