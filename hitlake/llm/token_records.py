@@ -4,7 +4,8 @@ A record is framed as in TensorFlow's record files:
 
     length of the content    8 bytes, little-endian
     checksum of the length   4 bytes
-    content                  the document's id (8 bytes), then its token ids (4 bytes each)
+    content                  the document's id (8 bytes), the bytes of a token id (1 byte),
+                             and its token ids, each little-endian in 2 or 4 bytes
     checksum of the content  4 bytes
 
 Checksums are CRC-32C, rotated and offset so that the checksum of data which holds
@@ -18,6 +19,7 @@ leaves at most files that nothing refers to.
 
 from __future__ import annotations
 
+import functools
 import os
 import struct
 import uuid
@@ -32,21 +34,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hitlake.llm.tables import read, slices
+from hitlake.llm.tables import read, settled, slices
 from hitlake.session import new_work_dir
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1  # closes each document
 FILE_BYTES = 128 << 20  # a new file begins after this many
-KNOWN_BYTES = 192 << 20  # memory for words whose ids a worker remembers
+KNOWN_BYTES = 256 << 20  # memory for words whose ids a worker remembers
 AT_ONCE = 4096  # new words encoded together
 READ_BYTES = 16 << 20
 NO_ID = -(2**63)  # stands for a missing document id
-INDEX = "part int, number int, file string, doc_id long, place long, length long"
+INDEX = "part int, number int, file string, doc_id long, place long, length long, tokens long"
+HEAD = 9  # bytes of a content before its token ids
 
 
 class WordIds:
-    """Token ids of texts, as little-endian bytes.
+    """Token ids of texts, as little-endian bytes: two for each id if the vocabulary allows.
 
     The tokenizer's normaliser turns white space into spaces and its words never
     hold any, so each text is cut at spaces and each distinct part encoded once.
@@ -54,8 +57,9 @@ class WordIds:
 
     def __init__(self, tokenizer: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.mark_id, mark = max((i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special)
-        self.mark = mark.encode()
+        self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.mark = b"\0"  # a word of its own between others
+        self.mark_id = self.encoded(self.mark)[0]
         self.known: dict[bytes, bytes] = {}
         self.size = 0
 
@@ -66,7 +70,7 @@ class WordIds:
         return (data if b"<|" in data else data.lower()).replace(b"\n", b" ").split(b" ")
 
     def encoded(self, text: bytes) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, dtype="<u4")
+        return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, dtype=self.type)
 
     def of(self, texts: list[str]) -> list[bytes]:
         words = [self.parts(text) for text in texts]
@@ -74,18 +78,24 @@ class WordIds:
             self.known, self.size = {}, 0
         new = list(set().union(*words) - self.known.keys())
         for start in range(0, len(new), AT_ONCE):
-            # Encoded as one text with a special token after each: quicker than one by one.
+            # Encoded as one text with a mark after each: far quicker than one by one.
             part = [word for word in new[start : start + AT_ONCE] if self.mark not in word]
-            ids = self.encoded(self.mark.join([*part, b""]))
+            ids = self.encoded(b"".join(word + b" \0 " for word in part))
             ends = np.flatnonzero(ids == self.mark_id)
             for word, first, end in zip(part, np.append(0, ends + 1), ends, strict=False):
                 self.known[word] = ids[first:end].tobytes()
-            self.size += 4 * len(ids)
+            self.size += ids.nbytes
         self.known.update((word, self.encoded(word).tobytes()) for word in new if self.mark in word)
-        self.size += sum(160 + len(word) for word in new)
+        self.size += sum(200 + len(word) for word in new)
         return [b"".join(map(self.known.__getitem__, parts)) for parts in words]
 
 
+@functools.cache
+def word_ids(tokenizer: str) -> WordIds:
+    """A worker's only instance, so that its tasks share the words they have met."""
+    return WordIds(tokenizer)
+
+
 def _after_zeros() -> list[np.ndarray]:
     """Tables that carry a CRC-32C register over 1, 2, 4 and so on zero bytes, for
     each of its four bytes."""
@@ -172,12 +182,13 @@ def writer(folder: str, tokenizer: str, end_id: int) -> Callable[[Iterator[pd.Da
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         files, root = opened(folder)
-        encode, end = WordIds(tokenizer).of, np.array([end_id], dtype="<u4").tobytes()
+        words = word_ids(tokenizer)
+        width, end = words.type.itemsize, np.array([end_id], dtype=words.type).tobytes()
         task, number, out = TaskContext.get().partitionId(), -1, None
         for rows in slices(batches, "text", 4 << 20):
             ids = rows["doc_id"].fillna(NO_ID).astype("int64")
-            tokens = encode([text or "" for text in rows["text"]])
-            records = framed([int(i).to_bytes(8, "little", signed=True) + t + end for i, t in zip(ids, tokens, strict=True)])
+            tokens = words.of([text or "" for text in rows["text"]])
+            records = framed([struct.pack("<qB", i, width) + t + end for i, t in zip(ids, tokens, strict=True)])
             lengths = np.array([len(r) for r in records])
             if out is None or out.tell() > FILE_BYTES:
                 if out:
@@ -186,7 +197,7 @@ def writer(folder: str, tokenizer: str, end_id: int) -> Callable[[Iterator[pd.Da
                 out = files.open_output_stream(f"{root}/{name}", compression=None)
             places = out.tell() + np.cumsum(lengths) - lengths
             out.write(b"".join(records))
-            yield pd.DataFrame({"part": task, "number": number, "file": name, "doc_id": rows["doc_id"], "place": places, "length": lengths})
+            yield pd.DataFrame({"part": task, "number": number, "file": name, "doc_id": rows["doc_id"], "place": places, "length": lengths, "tokens": [len(t) // width + 1 for t in tokens]})
         if out:
             out.close()
 
@@ -212,10 +223,9 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     """Reads record files back, each by one task, and checks their checksums.
 
     Returns for each document doc_id, start (token ids of all documents before it),
-    n_tokens, and ids_crc32 (CRC-32 of its ids as they are stored).
+    n_tokens, and ids_crc32 (CRC-32 of its ids in 4 bytes each, little-endian).
     """
-    tokens = F.sum((F.col("length") - 24) / 4).cast("long")
-    parts = index.groupBy("part", "number", "file").agg(tokens.alias("tokens")).checkpoint()
+    parts = settled(index.groupBy("part", "number", "file").agg(F.sum("tokens").alias("tokens")))
     before = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)  # one row for each file
     parts = parts.select("file", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("start"))
 
@@ -229,10 +239,12 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                         found, used = unframed(rest + more)
                         rest = (rest + more)[used:]
                         if found:
-                            counts = np.array([len(c) // 4 - 2 for c in found])
                             ids = pd.array([int.from_bytes(c[:8], "little", signed=True) for c in found], dtype="Int64")
+                            tokens = [np.frombuffer(c, f"<u{c[8]}", offset=HEAD) for c in found]
+                            counts = np.array([len(t) for t in tokens])
                             starts = start + np.cumsum(counts) - counts
-                            yield pd.DataFrame({"doc_id": ids, "start": starts, "n_tokens": counts, "ids_crc32": [zlib.crc32(c[8:]) for c in found]})
+                            sums = [zlib.crc32(t.astype("<u4").tobytes()) for t in tokens]
+                            yield pd.DataFrame({"doc_id": ids, "start": starts, "n_tokens": counts, "ids_crc32": sums})
                             start += counts.sum()
                     if rest:
                         raise ValueError(f"{name} ends within a record")
