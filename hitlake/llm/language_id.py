@@ -21,6 +21,7 @@ from hitlake.llm.pieces import CHUNK, Lattice, Vocabulary, WordTable, letter_wor
 from hitlake.llm.tables import on_columns, read, slices
 
 SLICE = 4_000_000  # characters worked on at once
+LONG = 24  # letters of a part that is summed in extended precision
 BOOST = np.exp(5.0)  # for each character, so that products of a word stay in range
 SMOOTHING = 0.5
 UNKNOWN = "und"
@@ -57,12 +58,21 @@ class LanguageModel:
     def log_likelihoods(self, words: list[bytes]) -> np.ndarray:
         """Word x language: the log of the sum over all segmentations."""
         parts, owner = split_long(words)
+        out = np.empty((len(parts), len(self.languages)))
+        long = np.array([len(part) > LONG for part in parts], dtype=bool)
+        for some, number in ((~long, np.float64), (long, np.longdouble)):
+            if some.any():
+                out[some] = self.sums([parts[i] for i in np.flatnonzero(some)], number)
+        return np.add.reduceat(out, np.flatnonzero(np.diff(owner, prepend=-1)), axis=0)
+
+    def sums(self, parts: list[str], number: type) -> np.ndarray:
+        """The same for parts of words. Chances of long ones are too small for usual numbers."""
         lattice = Lattice(parts, self.vocab)
         n, first = len(parts), lattice.starts + np.arange(len(parts))  # a place before each character and after the last
-        forward = np.zeros((len(lattice.codes) + n, len(self.languages)))
+        forward = np.zeros((len(lattice.codes) + n, len(self.languages)), dtype=number)
         forward[first] = 1
         for j, many in lattice.steps():
-            total = np.zeros((many, len(self.languages)))
+            total = np.zeros((many, len(self.languages)), dtype=number)
             for k, ids in lattice.ids.items():
                 if k > j:
                     break
@@ -72,7 +82,7 @@ class LanguageModel:
             forward[first[:many] + j] = total
         out = np.empty((n, len(self.languages)))
         out[lattice.order] = np.log(forward[first + lattice.lengths]) - (np.log(BOOST) * lattice.lengths)[:, None]
-        return np.add.reduceat(out, np.flatnonzero(np.diff(owner, prepend=-1)), axis=0)
+        return out
 
     def predict(self, texts: pd.Series) -> pd.DataFrame:
         self.table = self.table or WordTable(self.log_likelihoods)

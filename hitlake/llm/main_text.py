@@ -21,6 +21,7 @@ from hitlake.llm.tables import on_columns, read
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<(?:svg|math)\b[^<>]*/>"
     r"|<(?P<raw>script|style|noscript|template|textarea|svg|math|iframe|object|select)\b.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)>"
     r"|<[!?][^>]*>",
@@ -57,6 +58,8 @@ def surrounds(tag: str, attrs: str, in_article: bool) -> bool:
         return False
     for name, *values in NAMES.findall(attrs):
         words = re.split(r"[^a-z0-9]+", "".join(values).lower())
+        if in_article:  # its own header holds the title
+            words = [word for word in words if word != "header"]
         if not (AROUND_ROLES if name.lower() == "role" else AROUND_NAMES).isdisjoint(words):
             return True
     return False

@@ -87,7 +87,7 @@ def numbers(text: str) -> Iterator[tuple[str, int, int]]:
         start, end = run.span()
         if end - start > 6:
             for m in IP.finditer(text, start, end):
-                if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split(".")):
+                if all(len(p.lstrip("0")) < 4 and int(p[-3:]) <= 255 for p in m[0].split(".")):
                     yield "ip", *m.span()
             for m in CARD.finditer(text, start, end):
                 if 14 <= len(digits := NOT_DIGIT.sub("", m[0])) <= 19 and luhn(digits):

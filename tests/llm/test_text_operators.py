@@ -9,6 +9,8 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
+import pandas as pd
 import pytest
 
 import corpus_pipeline
@@ -239,3 +241,25 @@ def test_pipeline_keeps_clean_documents(spark):
     data = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
     out = corpus_pipeline.run(spark, data)
     assert 700 < out.count() < 1000
+
+
+def test_addresses_with_thousands_of_zeros():
+    assert [s["kind"] for s in personal_data.spans("0" * 5000 + "1.2.3.4 and 1.2.3." + "0" * 5000 + "256")] == ["ip"]
+
+
+def test_an_article_keeps_its_title_and_what_follows_an_icon():
+    page = "<main><div class='entry-header'><h1>Title</h1><svg width=1 /></div><p>One</p><svg><text>x</text></svg><p>Two</p></main>"
+    assert main_text.main_text(page) == "Title\nOne\nTwo"
+
+
+def test_long_runs_of_an_unseen_script_have_a_score():
+    vocab = vocabulary_without_spark()
+    counts = np.random.default_rng(1).integers(1, 20_000, (vocab.size, 3)).astype(float)
+    counts[[i for t, i in vocab.ids.items() if not t.isascii()]] = 0
+    found = language_id.LanguageModel(vocab, ["a", "b", "c"], counts).predict(pd.Series(["ก" * 90, "ሀለ" * 45, "word", "中" * 3000]))
+    assert found["score"].between(0, 1).all() and found["score"].notna().all()
+
+
+def vocabulary_without_spark() -> Vocabulary:
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return Vocabulary(file.read())
