@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from hitlake.llm.pieces import codes, letter_words
 from hitlake.llm.rolling import PrefixHash
-from hitlake.llm.tables import read, settled, slices
+from hitlake.llm.tables import on_columns, read, settled, slices
 
 ORDER = 5  # letters, the predicted one included
 DISCOUNT = 0.75
@@ -28,7 +28,9 @@ LETTERS = 500  # of the fallback's last resort, where all letters are alike
 SLICE = 4_000_000  # characters worked on at once
 CALIBRATION = 20_000  # labelled documents that fit the three weights at most
 BROADCAST_LABELS = 2_000_000  # labels that every executor may hold, about 50 MB
-BROADCAST_WORDS = 2_000_000  # distinct words whose ratios every executor may hold
+BROADCAST_GRAMS = 4_000_000  # distinct grams whose ratios every worker may hold, 64 MB
+KNOWN_WORDS = 500_000  # that a task remembers, so as not to cut them again
+OUTSTANDING = 0.5  # ratio from which a word stands out
 THRESHOLD = 0.3
 FEATURES = ("mean_ratio", "highest_ratio", "outstanding")
 KEYS, CLASSES = ("gram", "context", "lower", "lower_context"), ("toxic", "ordinary")
@@ -83,27 +85,30 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
     return PrefixHash(np.frombuffer(b" ".join(words), dtype=np.uint8)).ranges(starts, ends).view(np.int64)
 
 
-def word_ratios(texts: DataFrame, counts: DataFrame) -> DataFrame:
-    """Toxic minus ordinary log-likelihood of each distinct word (its hash) of
-    the texts, by its length."""
+def new_words(batches: Iterator[pd.DataFrame]) -> Iterator[list[bytes]]:
+    """Words of the texts that a task hasn't met before, or not lately."""
+    seen: set[bytes] = set()
+    for rows in slices(batches, "text", SLICE):
+        new = {w for t in rows["text"] for w in letter_words(t)} - seen
+        seen = seen | new if len(seen) < KNOWN_WORDS else new
+        if new:
+            yield list(new)
 
-    def distinct(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: set[bytes] = set()
-        for rows in slices(batches, "text", SLICE):
-            new = {w for t in rows["text"] for w in letter_words(t)} - seen
-            seen = seen | new if len(seen) < SLICE else new
-            yield pd.DataFrame({"letters": list(new)}, dtype=object)
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in slices(batches, "letters", SLICE):
-            words = [bytes(w) for w in rows["letters"]]
-            found, owner, _ = grams(words)
-            yield pd.DataFrame(dict(zip(KEYS, found, strict=True)) | {"word": word_hashes(words)[owner]})
+def gram_ratios(texts: DataFrame, counts: DataFrame) -> DataFrame:
+    """Toxic minus ordinary log-likelihood of each distinct gram of the texts
+    (text). Grams that both classes leave to the shared counts say nothing
+    and have no row."""
+
+    def distinct(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for words in new_words(batches):
+            found = grams(words)[0]
+            _, first = np.unique(found[0], return_index=True)
+            yield pd.DataFrame(dict(zip(KEYS, found[:, first], strict=True)))
 
-    words = texts.select("text").mapInPandas(distinct, "letters binary").distinct()
-    parts = settled(words.mapInPandas(cut, "gram long, context long, lower long, lower_context long, word long"))
     contexts = counts.groupBy("context").agg(*[F.sum(e).alias(f"{c}_{n}") for c in CLASSES for n, e in (("seen", F.col(c)), ("kinds", (F.col(c) > 0).cast("int")))])
-    asked = parts.select(*KEYS).distinct().join(counts.select("gram", *CLASSES), "gram", "left").join(contexts, "context", "left")
+    asked = texts.mapInPandas(distinct, "gram long, context long, lower long, lower_context long").distinct()
+    asked = asked.join(contexts, "context").join(counts.select("gram", *CLASSES), "gram", "left")
     for key in ("lower", "lower_context"):  # distinct letters before a shorter gram
         asked = asked.join(counts.groupBy(key).agg(F.count("*").alias(f"n_{key}")), key, "left")
     asked = asked.fillna(0.0).fillna(0)
@@ -113,8 +118,7 @@ def word_ratios(texts: DataFrame, counts: DataFrame) -> DataFrame:
         own = F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col(f"{c}_kinds") * shared
         return F.log(F.when(F.col(f"{c}_seen") > 0, own / F.col(f"{c}_seen")).otherwise(shared))
 
-    each = asked.select("gram", (likely("toxic") - likely("ordinary")).alias("ratio"))
-    return settled(parts.select("word", "gram").join(each, "gram").groupBy("word").agg(F.avg("ratio").alias("ratio")))
+    return settled(asked.select("gram", (likely("toxic") - likely("ordinary")).alias("ratio")))
 
 
 def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text") -> ToxicityModel:
@@ -129,7 +133,7 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     counts = settled(count_grams(found.filter("part >= 0.25").select("text", "toxic")))
     model = ToxicityModel(counts)
     share = min(1.0, CALIBRATION / max(1, n_known / 4))
-    rows = with_features(found.filter(F.col("part") < 0.25 * share), model, "text").select(*FEATURES, "toxic").toArrow().to_pandas()
+    rows = with_features(found.filter(F.col("part") < 0.25 * share), model, "text").select(*FEATURES, "doc.toxic").toArrow().to_pandas()
     if rows["toxic"].nunique() == 2:
         model.weights = fitted(rows[list(FEATURES)].to_numpy(dtype=float), rows["toxic"].to_numpy(dtype=float))
     return model
@@ -147,39 +151,87 @@ def fitted(x: np.ndarray, y: np.ndarray, penalty: float = 1e-2) -> np.ndarray:
 
 
 def with_features(docs: DataFrame, model: ToxicityModel, text: str) -> DataFrame:
-    """docs with three features of the text: the mean of its words' ratios, the
-    highest, and the sum of those that stand out, dampened. 0 where there is no
-    word. Equal texts are known by their hash."""
+    """The rows of docs (doc) with three features of the text: the mean of its
+    words' ratios, the highest, and the sum of those that stand out, dampened.
+    0 where there is no word."""
+    ratios = gram_ratios(docs.select(F.col(text).alias("text")).dropna(), model.counts)
+    rows = docs.select(F.struct("*").alias("doc"), F.col(text).alias("text"))
+    if ratios.count() > BROADCAST_GRAMS:
+        return joined_features(rows, ratios)
+    table = ratios.toArrow().to_pandas().sort_values("gram")
+    held = docs.sparkSession.sparkContext.broadcast((table["gram"].to_numpy(), table["ratio"].to_numpy()))
+
+    @on_columns("mean_ratio double, highest_ratio double, outstanding double")
+    def features(texts: pd.Series) -> pd.DataFrame:
+        parts = [text_features(part["text"], *held.value) for part in slices([texts.to_frame("text")], "text", SLICE)]
+        return pd.DataFrame(np.concatenate([np.empty((0, 3)), *parts]), columns=list(FEATURES))
+
+    return rows.select("doc", features("text").alias("found")).select("doc", "found.*")
+
+
+def text_features(texts: pd.Series, known: np.ndarray, ratios: np.ndarray) -> np.ndarray:
+    """The three features of each text; known: sorted grams with their ratios."""
+    words = [letter_words(t) for t in texts]
+    sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+    out = np.zeros((len(words), len(FEATURES)))
+    if not len(known) or not sizes.any():
+        return out
+    place, types = pd.factorize(pd.Series([w for ws in words for w in ws], dtype=object))
+    found, owner, lengths = grams(list(types))
+    at = np.minimum(np.searchsorted(known, found[0]), len(known) - 1)
+    each = np.bincount(owner, np.where(known[at] == found[0], ratios[at], 0.0), minlength=len(types)) / lengths
+    each, filled = each[place], sizes > 0
+    first = (np.cumsum(sizes) - sizes)[filled]
+    out[filled, 0] = np.add.reduceat(each, first) / sizes[filled]
+    out[filled, 1] = np.maximum.reduceat(each, first)
+    out[filled, 2] = np.log1p(np.add.reduceat(np.maximum(each - OUTSTANDING, 0.0), first))
+    return out
+
+
+def joined_features(rows: DataFrame, ratios: DataFrame) -> DataFrame:
+    """As with_features, for more grams than an executor may hold: ratios of
+    grams are joined to distinct words, and those of words to the texts. Equal
+    texts are known by their hash."""
+
+    def distinct(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for words in new_words(batches):
+            yield pd.DataFrame({"letters": words}, dtype=object)
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in slices(batches, "letters", SLICE):
+            words = [bytes(w) for w in part["letters"]]
+            found, owner, _ = grams(words)
+            yield pd.DataFrame({"word": word_hashes(words)[owner], "gram": found[0]})
 
     def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in slices(batches, "text", SLICE):
-            words = [letter_words(t) for t in rows["text"]]
+        for part in slices(batches, "text", SLICE):
+            words = [letter_words(t) for t in part["text"]]
             flat = pd.Series([w for ws in words for w in ws], dtype=object)
             if len(flat):
                 place, types = pd.factorize(flat)
-                owner = np.repeat(np.arange(len(words)), [len(w) for w in words])
-                pairs, n = np.unique(owner * len(types) + place, return_counts=True)
+                pairs, n = np.unique(np.repeat(np.arange(len(words)), [len(w) for w in words]) * len(types) + place, return_counts=True)
                 doc, word = np.divmod(pairs, len(types))
-                first = np.diff(doc, prepend=-1) > 0
-                yield pd.DataFrame({"text_hash": rows["text_hash"].to_numpy()[doc], "word": word_hashes(list(types))[word], "n": n, "copies": first.astype(np.int64)})
-
-    texts = docs.select(F.col(text).alias("text")).dropna().withColumn("text_hash", F.xxhash64("text"))
-    ratios = word_ratios(texts, model.counts)
-    ratios = F.broadcast(ratios) if ratios.count() <= BROADCAST_WORDS else ratios
-    found = texts.mapInPandas(tokens, "text_hash long, word long, n long, copies long").join(ratios, "word")
-    outstanding = F.sum(F.col("n") * F.greatest(F.col("ratio") - 0.5, F.lit(0.0))) / F.sum("copies")
+                yield pd.DataFrame({"text_hash": part["text_hash"].to_numpy()[doc], "word": word_hashes(list(types))[word], "n": n})
+
+    texts = rows.select("text").dropna().withColumn("text_hash", F.xxhash64("text")).dropDuplicates(["text_hash"])
+    parts = texts.select("text").mapInPandas(distinct, "letters binary").distinct().mapInPandas(cut, "word long, gram long")
+    words = parts.join(ratios, "gram", "left").groupBy("word").agg(F.avg(F.coalesce("ratio", F.lit(0.0))).alias("ratio"))
+    found = texts.mapInPandas(tokens, "text_hash long, word long, n long").join(words, "word")
+    outstanding = F.sum(F.col("n") * F.greatest(F.col("ratio") - OUTSTANDING, F.lit(0.0)))
     found = found.groupBy("text_hash").agg((F.sum(F.col("n") * F.col("ratio")) / F.sum("n")).alias("mean_ratio"), F.max("ratio").alias("highest_ratio"), F.log1p(outstanding).alias("outstanding"))
-    return docs.withColumn("text_hash", F.xxhash64(text)).join(found, "text_hash", "left").fillna(0.0, list(FEATURES)).drop("text_hash")
+    return rows.select("doc", F.xxhash64("text").alias("text_hash")).join(found, "text_hash", "left").fillna(0.0, list(FEATURES)).drop("text_hash")
 
 
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text", out: str = "toxicity") -> DataFrame:
-    """docs with the probability `out` that a text is toxic. Null, empty and
-    wordless texts get what an ordinary text of average words would. If the
-    labelled documents didn't suffice to weigh the features, it is 0."""
+    """docs with the probability `out` that a text is toxic, in place of any
+    column of that name. Null, empty and wordless texts get what an ordinary
+    text of average words would. If the labelled documents didn't suffice to
+    weigh the features, it is 0."""
     if model.weights is None:
         return docs.withColumn(out, F.lit(0.0))
     total = sum((F.col(name) * float(w) for name, w in zip(FEATURES, model.weights[:3], strict=True)), F.lit(float(model.weights[3])))
-    return with_features(docs, model, text).select(*docs.columns, (1 / (1 + F.exp(-total))).alias(out))
+    kept = [F.col("doc")[name].alias(name) for name in docs.columns if name != out]
+    return with_features(docs, model, text).select(*kept, (1 / (1 + F.exp(-total))).alias(out))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -209,8 +209,20 @@ def test_toxicity_counts_grams_exactly(spark):
         shared = (lower[g[1:]] + 1 / 500) / (lower_context[g[1:4]] + 1)
         logs = [math.log((max(own[c][g] - 0.75, 0) + 0.75 * kinds[c][g[:4]] * shared) / seen[c][g[:4]] if seen[c][g[:4]] else shared) for c in (0, 1)]
         total += logs[1] - logs[0]
-    found = toxicity.word_ratios(spark.createDataFrame([(word,)], "text string"), counts).collect()
-    assert [r.ratio for r in found] == pytest.approx([total / (len(word) + 1)])
+    found = toxicity.with_features(spark.createDataFrame([(word,)], "text string"), toxicity.ToxicityModel(counts), "text").collect()
+    assert [r.mean_ratio for r in found] == pytest.approx([total / (len(word) + 1)])
+
+
+def test_toxicity_is_the_same_with_grams_joined(spark, monkeypatch):
+    labelled = spark.createDataFrame([(text(i, 50) + " vile" * (i % 2), i % 2) for i in range(40)], "text string, toxic int")
+    model = toxicity.ToxicityModel(toxicity.count_grams(labelled), np.array([1.0, 0.5, 2.0, -1.0]))
+    docs = spark.createDataFrame([(i, t, "kept", 7.0) for i, t in enumerate([*odd_texts(), "vile vile kana", "12 %"])], "doc_id int, text string, text_hash string, mean_ratio double")
+    small = {r.doc_id: r for r in toxicity.score(docs, model).collect()}
+    monkeypatch.setattr(toxicity, "BROADCAST_GRAMS", 0)
+    large = {r.doc_id: r for r in toxicity.score(docs, model).collect()}
+    assert len(small) == docs.count() and all(r.text_hash == "kept" and r.mean_ratio == 7 for r in small.values())
+    assert [small[i].toxicity for i in sorted(small)] == pytest.approx([large[i].toxicity for i in sorted(large)])
+    assert small[13].toxicity > small[8].toxicity and small[0].toxicity == small[14].toxicity
 
 
 def test_documents_stay_if_no_label_helps(spark, tmp_path):
