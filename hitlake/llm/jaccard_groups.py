@@ -1,16 +1,18 @@
 """Documents that share most of their word sequences.
 
 A document is the set of its runs of a few words. Sets that are likely alike
-form groups, by their smallest hash. A matrix of tokens and groups tells
-which groups can hold a partner for a document: any partner shares one of a
-document's rarest tokens. In a group, the union of its sets bounds what a
-document can share with any member, and only a group that passes is opened
-and compared set by set. No link is lost on the way; groups of any size are
-worked on in blocks.
+form groups, by their smallest hash. A matrix of tokens and groups stores the
+union of the rarest tokens of each group's members. A partner shares several
+of a document's rarest tokens, so only a group whose union holds as many can
+have one; no set is sent to any other. In a group, the union of its whole sets
+bounds again what a document can share with any member, and only a group that
+passes is opened and compared set by set. No link is lost on the way; groups
+of any size are worked on in blocks.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,8 +25,9 @@ from hitlake.llm.rolling import PrefixHash, mix
 from hitlake.llm.tables import read, settled, slices
 
 SLICE = 2_000_000  # characters worked on at once
-SLOTS = 1 << 18  # of the table that tells common tokens from rare ones
-PARTS = 16  # of that table, to sum it in parallel
+SLOT_BITS = 22  # of the table that tells common tokens from rare ones (16 MB)
+SLOTS, SLOT_SHIFT = 1 << SLOT_BITS, np.uint64(64 - SLOT_BITS)
+PARTS = 256  # of that table, to sum it in parallel
 BLOCK = 128  # members, and documents that visit them, in one comparison
 
 
@@ -61,14 +64,19 @@ class Join:
     def __init__(self, size: int, percent: int) -> None:
         self.size, self.percent = size, percent
 
+    def least_shared(self, n: int) -> int:
+        """How many of its first tokens a set of n shares with any partner
+        that isn't smaller. Fewer than it shares in all."""
+        return 1 + self.percent * n // 4000
+
     def probes(self, n: int) -> int:
-        """So many of a set's tokens, in any fixed order, hold one that it
-        shares with each partner that isn't larger."""
-        return n - ceil_div(self.percent * n, 100) + 1
+        """So many of a set's tokens, in any fixed order, hold `least_shared`
+        that it shares with each partner that isn't larger."""
+        return n - ceil_div(self.percent * n, 100) + self.least_shared(n)
 
     def indexed(self, n: int) -> int:
         """As probes, for partners that aren't smaller."""
-        return n - ceil_div(2 * self.percent * n, 100 + self.percent) + 1
+        return n - ceil_div(2 * self.percent * n, 100 + self.percent) + self.least_shared(n)
 
     def summaries(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Size, signature and smallest hash of each set; and how many tokens
@@ -77,7 +85,7 @@ class Join:
         for rows in slices(batches, "text", SLICE):
             sets = shingle_sets(rows["text"], self.size)
             for s in sets:
-                np.add.at(counts, s >> np.uint64(46), 1)
+                np.add.at(counts, s >> SLOT_SHIFT, 1)
             yield pd.DataFrame(
                 {
                     "doc_id": rows["doc_id"].astype("Int64"),
@@ -88,14 +96,14 @@ class Join:
                 }
             )
         if counts.any():
-            yield pd.DataFrame({"doc_id": None, "n": range(-PARTS, 0), "signature": 0, "lead": 0, "slots": [c.astype("<u4").tobytes() for c in np.split(counts, PARTS)]}).astype({"doc_id": "Int64"})
+            yield pd.DataFrame({"doc_id": None, "n": range(-PARTS, 0), "signature": 0, "lead": 0, "slots": [zlib.compress(c.astype("<u4").tobytes(), 1) for c in np.split(counts, PARTS)]}).astype({"doc_id": "Int64"})
 
     def rare_tokens(self, batches: Iterator[pd.DataFrame], common: np.ndarray) -> Iterator[pd.DataFrame]:
         for rows in slices(batches, "text", SLICE):
             out: list[tuple] = []
             for doc, s in zip(rows["doc_id"], shingle_sets(rows["text"], self.size), strict=True):
                 if n := len(s):
-                    rank = common[s >> np.uint64(46)] << np.uint64(32) | s & np.uint64(0xFFFFFFFF)
+                    rank = common[s >> SLOT_SHIFT].astype(np.uint64) << np.uint64(32) | s & np.uint64(0xFFFFFFFF)
                     rare = s[np.argsort(rank, kind="stable")[: self.probes(n)]]
                     out.append((rare, doc, n, s[0], self.indexed(n)))
             if out:
@@ -162,10 +170,13 @@ def jaccard_components(docs: DataFrame, size: int = 4, percent: int = 85, doc_id
 
 def candidate_groups(texts: DataFrame, join: Join, found: DataFrame, alike: DataFrame) -> DataFrame:
     """Which groups (lead) each distinct set (doc_id) has to visit."""
-    total = found.filter("slots is not null").groupBy("n").applyInPandas(lambda g: pd.DataFrame({"n": g["n"].iloc[:1], "slots": [sum(np.frombuffer(s, dtype="<u4").astype(np.int64) for s in g["slots"]).tobytes()]}), "n long, slots binary")
-    parts = sorted(total.collect())  # PARTS rows, 2 MB together
-    common = np.concatenate([np.frombuffer(p.slots, dtype=np.int64) for p in parts] or [np.zeros(SLOTS, dtype=np.int64)])
-    held = texts.sparkSession.sparkContext.broadcast(np.minimum(common, (1 << 32) - 1).astype(np.uint64))
+    def summed(part: pd.DataFrame) -> pd.DataFrame:
+        counts = sum(np.frombuffer(zlib.decompress(s), dtype="<u4").astype(np.int64) for s in part["slots"])
+        return pd.DataFrame({"n": part["n"].iloc[:1], "slots": [np.minimum(counts, (1 << 32) - 1).astype("<u4").tobytes()]})
+
+    parts = sorted(found.filter("slots is not null").groupBy("n").applyInPandas(summed, "n long, slots binary").collect())
+    common = np.concatenate([np.frombuffer(p.slots, dtype="<u4") for p in parts] or [np.zeros(SLOTS, dtype="<u4")])
+    held = texts.sparkSession.sparkContext.broadcast(common)
 
     tokens = texts.dropna().mapInPandas(lambda batches: join.rare_tokens(batches, held.value), "token long, doc_id long, n int, lead long, indexed boolean")
     matrix = tokens.filter("indexed").groupBy("token", "lead").agg(F.min("n").alias("least"), F.max("n").alias("most"))
@@ -173,6 +184,8 @@ def candidate_groups(texts: DataFrame, join: Join, found: DataFrame, alike: Data
     visits = visits.filter((F.col("own") != F.col("lead")) & (F.col("least") <= F.col("n")) & (F.col("most") * 100 >= F.col("n") * join.percent))
     groups = alike.groupBy("lead").agg(F.count("*").alias("members")).filter("members > 1")
     own = alike.join(groups, "lead").select(F.col("first").alias("doc_id"), "lead")
+    smallest = (F.col("n") * join.percent + 99 - (F.col("n") * join.percent + 99) % 100) / 100  # partner
+    visits = visits.groupBy("doc_id", "n", "lead").agg(F.count("*").alias("shared")).filter(F.col("shared") >= 1 + F.floor(smallest * join.percent / 4000))
     others = visits.select("doc_id", "lead").distinct().join(alike.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     return settled(others.union(own))
 

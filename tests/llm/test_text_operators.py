@@ -64,8 +64,23 @@ def test_main_text():
     assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<p>") == ""
 
 
-def test_jaccard_components_match_all_pairs(spark):
-    texts = odd_texts()
+def edited_texts() -> list[str]:
+    """Families of texts whose members share about as much as a link needs,
+    and a passage that all families share."""
+    rng, out = random.Random(5), []
+    for family in range(12):
+        words = (text(family + 50, 400) + " " + text(49, 60)).split()
+        for _ in range(12):
+            own = list(words)
+            for at in rng.sample(range(400), rng.randint(4, 14)):
+                own[at] = f"edit{rng.random()}"
+            out.append(" ".join(own[: rng.randint(420, 460)]))
+    return out
+
+
+@pytest.mark.parametrize("made", [odd_texts, edited_texts])
+def test_jaccard_components_match_all_pairs(spark, made):
+    texts = made()
     rows = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, n string")
     sets = []
     for t in texts:
