@@ -12,21 +12,27 @@ from __future__ import annotations
 
 import heapq
 import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructField, StructType
 
-from hitlake.llm.pieces import Lattice, Vocabulary, WordTable, vocabulary
+from hitlake.llm.pieces import LONGEST, Lattice, Vocabulary, WordTable, vocabulary
 from hitlake.llm.tables import on_columns, read, slices
 
 # Words and runs of other signs, each with the spaces before it.
 UNIT = re.compile(r" *[^\W_]+| *(?:[^\w \n]|_)+|\n| +")
-SLICE = 2_000_000  # characters worked on at once
-ENCODED = "struct<pieces:binary,n_pieces:long,score:double,others:array<struct<score:double,edits:array<struct<first:int,n:int,pieces:array<int>>>>>>"
+SLICE = 1_000_000  # characters worked on at once
+KEPT_BYTES = 64 << 20  # of words and their pieces that a worker keeps, roughly
+WORD_BYTES = 200  # that a kept word takes beside its letters
+ENCODED = "struct<pieces:binary,n_pieces:long,score:double,others:array<struct<score:double,edits:array<struct<first:int,n:int,pieces:array<int>>>>>,exact:boolean>"
 
 
 def utf8(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -51,13 +57,16 @@ class Segmenter:
         self.table = WordTable(self.best)
         self.pool = np.empty(0, dtype=np.uint16)  # pieces of all words in the table
         self.pooled = 0
-        self.alternatives = lru_cache(100_000)(self.n_best)
+        self.kept = 0  # bytes
+        self.alternatives = lru_cache(10_000)(self.n_best)
+        self.raw = [t if isinstance(t, bytes) else t.encode() for t in vocab.texts]
 
     def best(self, words: list[str]) -> np.ndarray:
         """For each word: where its pieces begin in the pool, their number,
         their score, and the score lost by the second-best segmentation."""
         lattice, scores = Lattice(words, self.vocab), self.vocab.scores
         n, first = len(words), lattice.starts + np.arange(len(words))
+        self.kept += WORD_BYTES * n + 4 * len(lattice.codes)
         one, two = np.full((2, len(lattice.codes) + n), -np.inf)
         one[first] = 0
         back = np.zeros(len(one), dtype=np.int64)
@@ -153,15 +162,24 @@ class Segmenter:
         before = np.cumsum(rows[:, 1]) - rows[:, 1]
         ranked: list[tuple[float, tuple[dict, ...]]] = [(0.0, ())]
         for i in close:
-            choices = self.alternatives(units[i], n)
+            choices = (self.alternatives if len(units[i]) <= LONGEST else self.n_best)(units[i], n)
             mixed = [(lost + choices[0][0] - s, (*edits, {"first": int(before[i]), "n": int(rows[i, 1]), "pieces": list(p)}) if c else edits) for lost, edits in ranked for c, (s, p) in enumerate(choices)]
             ranked = sorted(mixed, key=lambda r: r[0])[:n]
         return [{"score": score - lost, "edits": sorted(edits, key=lambda e: e["first"])} for lost, edits in ranked[1:]]
 
+    def text(self, pieces: Iterable[int]) -> bytes:
+        return b"".join(map(self.raw.__getitem__, pieces))
+
+    def exact(self, text: str | None, pieces: np.ndarray, others: list[dict]) -> bool:
+        """Whether all segmentations of a text decode to it."""
+        edits = [e for o in others for e in o["edits"]]
+        return self.text(pieces.tolist())[1:] == (text or "").encode("utf-8", "surrogatepass") and all(self.text(pieces[e["first"] : e["first"] + e["n"]].tolist()) == self.text(e["pieces"]) for e in edits)
+
     def encode(self, texts: pd.Series, n: int) -> pd.DataFrame:
-        if self.table.used > 600_000:
+        if self.kept > KEPT_BYTES:
             self.table.clear()
-            self.pooled = 0
+            self.alternatives.cache_clear()
+            self.pool, self.pooled, self.kept = np.empty(0, dtype=np.uint16), 0, 0
         found = [UNIT.findall(" " + t) if t else [] for t in texts]
         sizes = np.array([len(u) for u in found], dtype=np.int64)
         flat = [u for units in found for u in units]
@@ -171,28 +189,35 @@ class Segmenter:
         ends = np.cumsum(count)
         pieces = self.pool[np.repeat(rows[:, 0].astype(np.int64) - ends + count, count) + np.arange(count.sum())]
         out = []
-        for units, last, size in zip(found, np.cumsum(sizes), sizes, strict=True):
+        for text, units, last, size in zip(texts, found, np.cumsum(sizes), sizes, strict=True):
             own = rows[last - size : last]
             stop = int(ends[last - 1]) if last else 0
             total = int(own[:, 1].sum())
-            out.append((pieces[stop - total : stop].astype("<u2").tobytes(), total, float(own[:, 2].sum()), self.others(units, own, n) if size and n > 1 else []))
-        return pd.DataFrame(out, columns=["pieces", "n_pieces", "score", "others"])
+            mine, others = pieces[stop - total : stop], self.others(units, own, n) if size and n > 1 else []
+            out.append((mine.astype("<u2").tobytes(), total, float(own[:, 2].sum()), others, self.exact(text, mine, others)))
+        return pd.DataFrame(out, columns=["pieces", "n_pieces", "score", "others", "exact"])
 
 
 def encode(docs: DataFrame, vocab: Broadcast, n: int = 3, text: str = "text", out: str = "encoded") -> DataFrame:
-    """docs with a struct `out`: the text's pieces as 16-bit numbers (low byte
-    first), how many they are, their log-probability, and the next best
-    segmentations as changes to the best. Fewer than n exist for some short
+    """docs with a struct `out`, in place of any column of that name: the
+    text's pieces as 16-bit numbers (low byte first), how many they are, their
+    log-probability, the next best segmentations as changes to the best, and
+    whether all of them decode to the text. Fewer than n exist for some short
     texts. A null or empty text has no pieces."""
+    docs = docs.select(F.col(text).alias("text"), F.struct(*[c for c in docs.columns if c != out]).alias("doc"))
+    schema = StructType([docs.schema["doc"], StructField(out, StructType.fromDDL(f"x {ENCODED}")["x"].dataType)])
+    kind = to_arrow_type(schema[out].dataType)
 
-    @on_columns(ENCODED)
-    def encoded(texts: pd.Series) -> pd.DataFrame:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = vocab.value.__dict__.setdefault("segmenter", None) or Segmenter(vocab.value)
         vocab.value.segmenter = own
-        parts = [own.encode(rows["text"], n) for rows in slices([texts.to_frame("text")], "text", SLICE)]
-        return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame({"pieces": [], "n_pieces": [], "score": [], "others": []})
+        for batch in batches:
+            for rows in slices([batch.column("text").to_pandas().to_frame("text")], "text", SLICE):
+                found = own.encode(rows["text"], n)
+                parts = [pa.array(found[f.name].tolist(), f.type) for f in kind]
+                yield pa.RecordBatch.from_arrays([batch.column("doc").slice(rows.index[0], len(rows)), pa.StructArray.from_arrays(parts, fields=list(kind))], names=["doc", out])
 
-    return docs.withColumn(out, encoded(F.col(text)))
+    return docs.mapInArrow(encoded, schema).select("doc.*", out)
 
 
 def decoder(vocab: Broadcast):
@@ -207,10 +232,9 @@ def decoder(vocab: Broadcast):
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pieces of every whole document with the scores of its three best
-    segmentations, and whether decoding gives the text back."""
-    vocab = vocabulary(spark)
+    """Pieces of every whole document, the scores of its three best
+    segmentations, what the second and third change, and whether decoding each
+    gives the text back."""
     encoded = F.col("encoded")
-    docs = encode(read(spark, data_dir, "documents").select("doc_id", "text"), vocab)
-    same = decoder(vocab)(encoded.pieces) == F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", encoded.n_pieces.alias("n_pieces"), encoded.pieces.alias("pieces"), F.concat(F.array(encoded.score), encoded.others.score).alias("scores"), same.alias("round_trip"))
+    docs = encode(read(spark, data_dir, "documents").select("doc_id", "text"), vocabulary(spark))
+    return docs.select("doc_id", encoded.n_pieces.alias("n_pieces"), encoded.pieces.alias("pieces"), F.concat(F.array(encoded.score), encoded.others.score).alias("scores"), encoded.others.edits.alias("others"), encoded.exact.alias("round_trip"))

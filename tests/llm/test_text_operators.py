@@ -177,9 +177,21 @@ def test_n_best_segmentations_in_order():
 def test_pieces_round_trip(spark):
     vocab = vocabulary(spark)
     texts = [*odd_texts(), " lead", "a  b\n\n c\t▁ \U0001f600 ²."]
-    rows = segmentation.encode(spark.createDataFrame(list(enumerate(texts)), "i long, text string"), vocab)
-    found = rows.select("i", segmentation.decoder(vocab)("encoded.pieces").alias("back")).collect()
+    docs = spark.createDataFrame([(i, t, "old", [i]) for i, t in enumerate(texts)], "i long, text string, encoded string, doc array<long>")
+    rows = segmentation.encode(docs, vocab)
+    found = rows.select("i", "text", "doc", "encoded", segmentation.decoder(vocab)("encoded.pieces").alias("back")).collect()
     assert {r.i: r.back for r in found} == {i: t or "" for i, t in enumerate(texts)}
+    assert all(r.encoded.exact and r.doc == [r.i] and r.text == texts[r.i] for r in found)
+    assert segmentation.encode(docs.limit(0), vocab).count() == 0
+    for r in found:  # each other segmentation, put together from its changes
+        for other in r.encoded.others:
+            pieces = np.frombuffer(r.encoded.pieces, dtype="<u2").tolist()
+            for e in reversed(other.edits):
+                pieces[e.first : e.first + e.n] = e.pieces
+            joined = np.array(pieces, dtype="<u2").tobytes()
+            assert joined != r.encoded.pieces and other.score <= r.encoded.score
+            raw = b"".join(t if isinstance(t, bytes) else t.encode() for t in map(vocab.value.texts.__getitem__, pieces))
+            assert raw.decode()[1:] == r.text
 
 
 def test_long_pieces_count_for_languages():
