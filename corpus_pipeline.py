@@ -45,9 +45,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The pieces of each text, ready for training."""
-    found = segmentation.encode(docs.select("doc_id", "text"), vocabulary(spark), n=1)
-    return found.select("doc_id", F.col("encoded.n_pieces").alias("n_pieces"), F.col("encoded.pieces").alias("pieces"))
+    """The pieces of each text, ready for training, and what its two next best
+    segmentations change, for training on varied ones."""
+    found = segmentation.encode(docs.select("doc_id", "text"), vocabulary(spark))
+    return found.select("doc_id", F.col("encoded.n_pieces").alias("n_pieces"), F.col("encoded.pieces").alias("pieces"), F.col("encoded.others").alias("others"))
 
 
 STAGES = [
