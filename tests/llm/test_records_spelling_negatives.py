@@ -130,3 +130,11 @@ def test_the_tree_spares_most_scores():
     tree = list(hard_negatives.spanning_tree(x))
     assert sorted(i for i, _, _ in tree) == list(range(400))
     assert sum(edge > 1 for _, _, edge in tree) == 7
+
+
+def test_neighbours_of_very_long_words_take_little_memory():
+    word = "wörterb" * 3000  # written out, they would take 7 GB
+    (around,) = spelling.one_edit_away([word])
+    for near, found in [(word, True), (word[:9000] + word[9001:], True), (word[:9000] + "x" + word[9000:], True), (word[2:], False)]:
+        assert (spelling.hashed([near])[0][0, -1].astype("int64") in around) == found
+    assert around.nbytes < 4_000_000
