@@ -121,3 +121,21 @@ def test_repeated_appends_add_up(spark, sf0001, tmp_path):
     assert landing_jobs.conform_landing(spark, sf0001, str(tmp_path / "raw")).count() == 2 * once
     for n in (1, 2):
         assert audits.audit_metrics(spark, sf0001, str(tmp_path / "audit")).count() == n
+
+
+def test_a_micro_batch_writes_what_a_load_does_in_few_jobs(spark, sf0001, tmp_path):
+    landing = Dataset(sf0001).landing(spark)
+    names = [r[0] for r in loads.counted(landing).select("landing_file").distinct().orderBy("landing_file").limit(2).collect()]
+    landing = landing.filter(F.col("landing_file").isin(names))
+    whole, batches = loads.Warehouse(str(tmp_path / "whole")), loads.Warehouse(str(tmp_path / "batches"))
+    loads.load_files(spark, landing, whole)
+    batch = loads.judged(landing).persist()
+    spark.sparkContext.setJobGroup("micro-batch", "one micro-batch")
+    loads.load_batch(spark, batch, batches)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("micro-batch")
+    loads.load_batch(spark, batch, batches)  # again, as after an interruption
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(jobs) <= 12  # each takes time, however few rows there are
+    for layer in ("bronze", "silver_runs", "quarantine", "audit", "consumed"):
+        old, new = (getattr(wh, layer)(spark).drop("_load_id") for wh in (whole, batches))
+        assert old.count() == new.count() > 0 and old.exceptAll(new).isEmpty()
