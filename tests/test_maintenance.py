@@ -141,3 +141,14 @@ def test_alerts_survive_a_replayed_batch(spark, zone, tmp_path):
     for file in (tmp_path / "check" / "commits").glob("*2*"):  # as if it had stopped before the last commit
         file.unlink()
     assert sorted(run_alert_stream(spark, str(zone), wh.root, check).collect()) == sorted(expected)
+
+
+def test_files_that_share_a_micro_batch_are_one_load_and_judged_apart(spark, zone, tmp_path):
+    wh, check = loads.Warehouse(str(tmp_path / "wh")), str(tmp_path / "check")
+    for _ in range(2):
+        run_alert_stream(spark, str(zone), wh.root, check, files_per_batch=64)
+        runs = wh.audit(spark).select("file_name", "_load_id").collect()
+        assert sorted(r.file_name for r in runs) == ["a/b/two.parquet", "a/one.parquet"]
+        assert len({r._load_id for r in runs}) == 1
+        for file in (tmp_path / "check" / "commits").glob("*0*"):  # as if it had stopped before the commit
+            file.unlink()
