@@ -150,5 +150,7 @@ def test_files_that_share_a_micro_batch_are_one_load_and_judged_apart(spark, zon
         runs = wh.audit(spark).select("file_name", "_load_id").collect()
         assert sorted(r.file_name for r in runs) == ["a/b/two.parquet", "a/one.parquet"]
         assert len({r._load_id for r in runs}) == 1
+        written = [f.name.split("-")[1] for f in (tmp_path / "wh" / "bronze").rglob("part-*.parquet")]
+        assert len(written) == 1 or len(set(written)) > 1  # months are written by several tasks
         for file in (tmp_path / "check" / "commits").glob("*0*"):  # as if it had stopped before the commit
             file.unlink()
