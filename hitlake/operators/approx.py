@@ -1,8 +1,8 @@
 """Approximate aggregates for dashboards over very large layers.
 
-Distinct counts use HyperLogLog++ sketches and quantiles use Greenwald-
-Khanna summaries; both merge map-side, so a group's state stays a fixed
-size however many rows it holds.
+Distinct counts use HyperLogLog sketches and quantiles use Greenwald-
+Khanna summaries; both merge map-side, so a group's state stays within a
+fixed size however many rows it holds.
 """
 
 from __future__ import annotations
@@ -18,15 +18,22 @@ from hitlake.operators.marts import CAMPAIGN
 DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile summaries: 1 / 10,000 of the rows.
 QUANTILE_ACCURACY = 10_000
+# Registers (as a power of two) of the sketches for many small groups: 0.8 %.
+# They grow with the visitors that a group has, up to 16 KB.
+SKETCH_BITS = 14
 # URLs taking at least this share of hits are heavy hitters.
 HEAVY_SHARE = 0.01
 
 
 def approx_unique_users_mart(view: DataFrame) -> DataFrame:
-    """Marketing-mart groups with exact views and approximate distinct visitors."""
+    """Marketing-mart groups with exact views and approximate distinct visitors.
+
+    Most groups have few visitors, so the sketches are of the kind that starts
+    small; a task holds few of them at a time and sorts its rows by group beyond.
+    """
     return view.groupBy("event_date", *[normalize(c).alias(c) for c in CAMPAIGN]).agg(
         F.count(F.lit(1)).alias("total_views"),
-        F.approx_count_distinct("user_id", DISTINCT_RSD).alias("approx_unique_users"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_BITS)).alias("approx_unique_users"),
     )
 
 

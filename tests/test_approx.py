@@ -59,3 +59,13 @@ def test_heavy_url_hitters_bounds(spark, sf001):
     got = {r.url: r.approx_hits for r in approx.heavy_url_hitters(view).collect()}
     assert all(u in got for u, c in exact.items() if c >= 0.01 * n)
     assert all(exact[u] >= 0.005 * n and abs(h - exact[u]) <= 0.001 * n for u, h in got.items())
+
+
+def test_visitors_of_small_groups_take_small_sketches(spark):
+    # Made-up view: 500 campaigns of three visitors each, every hit twice.
+    view = spark.range(3000).selectExpr(
+        "DATE'2024-05-01' AS event_date", "'a' AS utm_source", "'b' AS utm_medium", "CAST(id % 500 AS STRING) AS utm_campaign", "id % 1500 AS user_id"
+    )
+    found = approx.approx_unique_users_mart(view)
+    assert {(r.total_views, r.approx_unique_users) for r in found.collect()} == {(6, 3)}
+    assert "ObjectHashAggregate" in found._jdf.queryExecution().executedPlan().toString()  # not one fixed buffer for each group
