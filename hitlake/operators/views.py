@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitlake.functions import wrap_int8
-from hitlake.operators.dedup import latest_per_watch, latest_version
+from hitlake.operators.dedup import latest_per_watch_of_merged, latest_version
 from hitlake.schemas import BRONZE_COLUMNS, SILVER_COLUMNS
 
 
@@ -22,4 +22,4 @@ def silver_view(silver: DataFrame) -> DataFrame:
 
     The order matters: versions are merged first, then hit ids.
     """
-    return latest_per_watch(latest_version(silver.select(*SILVER_COLUMNS)))
+    return latest_per_watch_of_merged(latest_version(silver.select(*SILVER_COLUMNS)))

@@ -139,3 +139,18 @@ def test_a_micro_batch_writes_what_a_load_does_in_few_jobs(spark, sf0001, tmp_pa
     for layer in ("bronze", "silver_runs", "quarantine", "audit", "consumed"):
         old, new = (getattr(wh, layer)(spark).drop("_load_id") for wh in (whole, batches))
         assert old.count() == new.count() > 0 and old.exceptAll(new).isEmpty()
+
+
+def test_versions_are_merged_and_laid_out_in_one_shuffle(spark, ds):
+    silver = ds.silver(spark).select(*SILVER_COLUMNS).unionByName(ds.silver(spark).select(*SILVER_COLUMNS))
+    laid = dedup.laid_out_versions(silver, ["user_id", "event_time", "url"])
+    merged = dedup.latest_version(silver)
+    assert laid.exceptAll(merged).isEmpty() and merged.exceptAll(laid).isEmpty()
+    assert laid._jdf.queryExecution().executedPlan().toString().count("Exchange rangepartitioning") == 1
+    assert "Exchange hashpartitioning" not in laid._jdf.queryExecution().executedPlan().toString()
+
+
+def test_reports_of_the_clean_view_move_only_their_columns_by_hit_id(spark, ds):
+    plan = views.silver_view(ds.silver(spark)).select("event_date")._jdf.queryExecution().optimizedPlan().toString()
+    by_id = next(line for line in plan.splitlines() if "Window [row_number() windowspecdefinition(watch_id" in line)
+    assert "referer" not in by_id
