@@ -25,11 +25,12 @@ from hitlake.llm.tables import on_columns, read, settled, slices
 ORDER = 5  # letters, the predicted one included
 DISCOUNT = 0.75
 LETTERS = 500  # of the fallback's last resort, where all letters are alike
-SLICE = 4_000_000  # characters worked on at once
+SLICE = 2_000_000  # characters worked on at once
 CALIBRATION = 20_000  # labelled documents that fit the three weights at most
 BROADCAST_LABELS = 2_000_000  # labels that every executor may hold, about 50 MB
 BROADCAST_GRAMS = 4_000_000  # distinct grams whose ratios every worker may hold, 64 MB
 KNOWN_WORDS = 500_000  # that a task remembers, so as not to cut them again
+KNOWN_GRAMS = 2_000_000  # that a task remembers, so as not to send them again, 16 MB
 OUTSTANDING = 0.5  # ratio from which a word stands out
 THRESHOLD = 0.3
 FEATURES = ("mean_ratio", "highest_ratio", "outstanding")
@@ -90,24 +91,33 @@ def new_words(batches: Iterator[pd.DataFrame]) -> Iterator[list[bytes]]:
     seen: set[bytes] = set()
     for rows in slices(batches, "text", SLICE):
         new = {w for t in rows["text"] for w in letter_words(t)} - seen
-        seen = seen | new if len(seen) < KNOWN_WORDS else new
+        if len(seen) >= KNOWN_WORDS:
+            seen.clear()
+        seen |= new
         if new:
             yield list(new)
 
 
+def new_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Grams of the texts that a task hasn't met before, or not lately. New words
+    are mostly made of known grams."""
+    sent = np.empty(0, dtype=np.int64)
+    for words in new_words(batches):
+        found = grams(words)[0]
+        met, first = np.unique(found[0], return_index=True)
+        new = np.isin(met, sent, assume_unique=True, invert=True)
+        sent = np.union1d(sent, met[new]) if len(sent) < KNOWN_GRAMS else met[new]
+        if new.any():
+            yield pd.DataFrame(dict(zip(KEYS, found[:, first[new]], strict=True)))
+
+
 def gram_ratios(texts: DataFrame, counts: DataFrame) -> DataFrame:
     """Toxic minus ordinary log-likelihood of each distinct gram of the texts
     (text). Grams that both classes leave to the shared counts say nothing
     and have no row."""
 
-    def distinct(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for words in new_words(batches):
-            found = grams(words)[0]
-            _, first = np.unique(found[0], return_index=True)
-            yield pd.DataFrame(dict(zip(KEYS, found[:, first], strict=True)))
-
     contexts = counts.groupBy("context").agg(*[F.sum(e).alias(f"{c}_{n}") for c in CLASSES for n, e in (("seen", F.col(c)), ("kinds", (F.col(c) > 0).cast("int")))])
-    asked = texts.mapInPandas(distinct, "gram long, context long, lower long, lower_context long").distinct()
+    asked = texts.mapInPandas(new_grams, "gram long, context long, lower long, lower_context long").distinct()
     asked = asked.join(contexts, "context").join(counts.select("gram", *CLASSES), "gram", "left")
     for key in ("lower", "lower_context"):  # distinct letters before a shorter gram
         asked = asked.join(counts.groupBy(key).agg(F.count("*").alias(f"n_{key}")), key, "left")

@@ -240,6 +240,15 @@ def test_toxicity_counts_grams_exactly(spark):
     assert [r.mean_ratio for r in found] == pytest.approx([total / (len(word) + 1)])
 
 
+def test_a_task_asks_for_each_gram_once():
+    texts = ["some words and others", "other words are some", "another word", "words"]
+    batches = [pd.DataFrame({"text": [t]}) for t in texts]
+    found = pd.concat(toxicity.new_grams(iter(batches)))
+    assert found["gram"].is_unique
+    words = sorted({w for t in texts for w in toxicity.letter_words(t)})
+    assert set(found["gram"]) == set(toxicity.grams(words)[0][0])
+
+
 def test_toxicity_is_the_same_with_grams_joined(spark, monkeypatch):
     labelled = spark.createDataFrame([(text(i, 50) + " vile" * (i % 2), i % 2) for i in range(40)], "text string, toxic int")
     model = toxicity.ToxicityModel(toxicity.count_grams(labelled), np.array([1.0, 0.5, 2.0, -1.0]))
