@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from hitlake.llm.components import Forest, components
 from hitlake.llm.rolling import PrefixHash, mix
-from hitlake.llm.tables import read, settled, slices
+from hitlake.llm.tables import read, release, settled, slices
 
 SLICE = 2_000_000  # characters worked on at once
 SLOT_BITS = 22  # of the table that tells common tokens from rare ones (16 MB)
@@ -162,7 +162,9 @@ def jaccard_components(docs: DataFrame, size: int = 4, percent: int = 85, doc_id
     # Equal sets are one from here on, that of the smallest id.
     alike = sets.filter("n > 0 and doc_id is not null").groupBy("signature", "n").agg(F.min("doc_id").alias("first"), F.first("lead").alias("lead"))
     alike = settled(alike)
-    links = compared(texts, join, alike, candidate_groups(texts, join, found, alike))
+    visits = candidate_groups(texts, join, found, alike)
+    release(docs.sparkSession)  # the tokens' shuffle files, before whole sets are sent
+    links = compared(texts, join, alike, visits)
     linked = components(links).withColumnsRenamed({"id": "first"})
     named = alike.join(linked, "first", "left").select("signature", "n", F.coalesce("component", "first").alias("component"))
     return sets.join(named, ["signature", "n"], "left").select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))

@@ -240,6 +240,17 @@ def test_toxicity_counts_grams_exactly(spark):
     assert [r.mean_ratio for r in found] == pytest.approx([total / (len(word) + 1)])
 
 
+def test_token_files_are_released_before_sets_are_sent(spark, monkeypatch):
+    steps = []
+    for name in ("candidate_groups", "release", "compared"):
+        step = getattr(jaccard_groups, name)
+        monkeypatch.setattr(jaccard_groups, name, lambda *args, name=name, step=step: (steps.append(name), step(*args))[1])
+    docs = spark.createDataFrame([(1, "a b c d e f"), (2, "a b c d e f"), (3, "g h i j k")], "doc_id long, text string")
+    found = jaccard_groups.jaccard_components(docs).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(1, 1), (2, 1), (3, 3)]
+    assert steps == ["candidate_groups", "release", "compared"]
+
+
 def test_a_task_asks_for_each_gram_once():
     texts = ["some words and others", "other words are some", "another word", "words"]
     batches = [pd.DataFrame({"text": [t]}) for t in texts]
