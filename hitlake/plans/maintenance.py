@@ -108,7 +108,7 @@ def raw_reset_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     load_files(spark, ds.landing(spark), wh)
     layers = [
         ("bronze", wh.bronze(spark)),
-        ("silver", dedup.latest_version(wh.silver_runs(spark).select(*SILVER_COLUMNS))),
+        ("silver", dedup.latest_version_dates(wh.silver_runs(spark))),
         ("quarantine", wh.quarantine(spark)),
     ]
     reports = [

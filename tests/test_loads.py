@@ -154,3 +154,14 @@ def test_reports_of_the_clean_view_move_only_their_columns_by_hit_id(spark, ds):
     plan = views.silver_view(ds.silver(spark)).select("event_date")._jdf.queryExecution().optimizedPlan().toString()
     by_id = next(line for line in plan.splitlines() if "Window [row_number() windowspecdefinition(watch_id" in line)
     assert "referer" not in by_id
+
+
+def test_dates_of_merged_hits_are_found_without_their_other_columns(spark, ds):
+    silver = ds.silver(spark)
+    # Made up: newer versions of some hits, whose date is off by a day.
+    moved = silver.filter("user_id % 2 = 0").withColumn("event_date", F.date_add("event_date", 1))
+    versions = silver.unionByName(moved)
+    dates, merged = dedup.latest_version_dates(versions), dedup.latest_version(versions).select("event_date")
+    assert dates.exceptAll(merged).isEmpty() and merged.exceptAll(dates).isEmpty()
+    scans = [line for line in dates._jdf.queryExecution().executedPlan().toString().splitlines() if "ReadSchema" in line]
+    assert scans and not any("referer" in line for line in scans)
